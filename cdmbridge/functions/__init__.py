@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs."""
 
 from cdmbridge.functions.columns import (
+    DECIMAL,
     as_text,
     first_lowest,
     midnight,
@@ -9,4 +10,4 @@ from cdmbridge.functions.columns import (
     practice_of,
 )
 
-__all__ = ["as_text", "first_lowest", "midnight", "null", "parse_decimal", "practice_of"]
+__all__ = ["DECIMAL", "as_text", "first_lowest", "midnight", "null", "parse_decimal", "practice_of"]
