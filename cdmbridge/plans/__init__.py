@@ -10,8 +10,16 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement ``<name>.sql`` kept beside the plans."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL statement ``<name>.sql`` kept beside the plans.
+
+    A statement may use another one as a subquery by writing ``{{other}}``.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text().strip().rstrip(";")
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        text = text[:start] + "(" + reference_sql(text[start + 2:end].strip()) + ")" + text[end + 2:]
+    return text
 
 
 def reference_sql_names() -> list[str]:
