@@ -1,8 +1,8 @@
 """Transitive closure of a directed graph by iterated joins.
 
 Each round joins the pairs reachable by walks of exactly k edges with the edges,
-giving walks of k + 1 edges.  The frontier is checkpointed every round, so lineage
-stays short however deep the graph is.  On an acyclic graph the loop ends when the
+giving walks of k + 1 edges.  Each round's pairs are checkpointed, so lineage stays
+short however deep the graph is.  On an acyclic graph the loop ends when the
 frontier is empty and the longest walk between two nodes is their longest path.  If
 the graph has a cycle the loop ends once a round finds no pair that was not already
 known, so no pair is ever repeated.
@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Pairs (``descendant``, ``ancestor``) joined by one or more edges, with
-    ``min_levels`` and ``max_levels``: the fewest and most edges on a walk."""
-    step = edges.select(F.col(child).alias("_via"), F.col(parent).alias("ancestor")).distinct()
-    step = step.checkpoint()
-    frontier = step.select(F.col("_via").alias("descendant"), "ancestor").checkpoint()
-    levels = frontier.select("descendant", "ancestor", F.lit(1).alias("level"))
-    known = frontier
+    ``min_levels`` and ``max_levels``: the fewest and most edges on a walk.
+
+    A round is one checkpointed join plus two reads of its result (is it empty, does
+    it hold a pair (x, x)).  Only once a pair (x, x) shows a cycle are the pairs known
+    so far kept, and the loop ends at the first round that finds none not known.
+    The rounds are united once at the end.
+    """
+    step = edges.select(F.col(child).alias("_via"), F.col(parent).alias("ancestor")).distinct().checkpoint()
+    frontier = step.select(F.col("_via").alias("descendant"), "ancestor")
+    rounds = [frontier.select("descendant", "ancestor", F.lit(1).alias("level"))]
+    known = None
     level = 1
     while True:
         level += 1
@@ -29,19 +34,22 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
         nxt = reach.join(step, "_via").select("descendant", "ancestor").distinct().checkpoint()
         if nxt.isEmpty():
             break
-        new_pairs = nxt.join(known, ["descendant", "ancestor"], "left_anti")
-        grew = not new_pairs.isEmpty()
-        levels = levels.unionByName(nxt.select("descendant", "ancestor", F.lit(level).alias("level")))
-        levels = levels.checkpoint()
-        if not grew and _has_cycle(known):
-            break
-        if grew:
-            known = known.unionByName(new_pairs).checkpoint()
+        rounds.append(nxt.select("descendant", "ancestor", F.lit(level).alias("level")))
+        if known is None and not nxt.filter(F.col("descendant") == F.col("ancestor")).isEmpty():
+            known = _union([r.select("descendant", "ancestor") for r in rounds[:-1]]).distinct().checkpoint()
+        if known is not None:
+            new = nxt.join(known, ["descendant", "ancestor"], "left_anti")
+            if new.isEmpty():
+                break
+            known = known.unionByName(new).checkpoint()
         frontier = nxt
-    return levels.groupBy("descendant", "ancestor").agg(
+    return _union(rounds).groupBy("descendant", "ancestor").agg(
         F.min("level").alias("min_levels"), F.max("level").alias("max_levels")
     )
 
 
-def _has_cycle(pairs: DataFrame) -> bool:
-    return not pairs.filter(F.col("descendant") == F.col("ancestor")).isEmpty()
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

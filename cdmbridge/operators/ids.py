@@ -1,20 +1,19 @@
 """Dense row ids 1..N in person order, computed without a single-partition window.
 
-A global ``row_number()`` runs in one task.  Instead:
+A global ``row_number()`` runs in one task.  Instead the rows are sorted globally,
+which Spark does by range-partitioning on the whole sort key: a person with a third
+of all rows is spread over many partitions, because the key goes on past the person
+into the order columns and the rest of the row.  The sorted rows are checkpointed (to
+``spark.checkpoint.dir``), which fixes every row's partition and position.  Then:
 
-1. count rows per person (partial aggregation, one row per person);
-2. persons with more than ``split_rows`` rows are split into blocks, by ``split_by``
-   ranges when the order inside a person matters, else by a row hash.  The set of
-   such persons has at most ``N / split_rows`` rows, so it is broadcast safely;
-3. count rows per (person, block), and turn the counts into offsets with a running
-   sum inside ``groups`` ranges of person ids plus a running sum over the groups
-   (``groups`` rows, the only single-partition step);
-4. join the offsets back on (person, block) and add ``row_number`` inside the block.
+1. each partition's row count is collected: one number per partition, so the
+   driver holds as many numbers as there are partitions, whatever the data size;
+2. a row's id is its partition's offset (the sum of the counts before it) plus its
+   position inside the partition, read from ``monotonically_increasing_id``.
 
-Ids only depend on the data, not on its partitioning.  The input is checkpointed to
-``spark.checkpoint.dir`` before it is counted.  When no person is split they
-equal ``row_number() OVER (ORDER BY person, order..., every other column NULLS LAST)``.
-Person ids must not be NULL.
+That is one sort, one narrow count and one narrow projection.  The ids equal
+``row_number() OVER (ORDER BY person, order..., every other column NULLS LAST)``, and a
+lost executor cannot change them: its partitions are re-read from the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,17 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in the low 33 bits
+
 
 def _sort_key(df: DataFrame, person: str, order: list[str]) -> list[Column]:
     rest = [c for c in df.columns if c not in (person, *order)]
-    return [F.col(c).asc_nulls_last() for c in (*order, *rest)]
-
-
-def _as_number(col: str, df: DataFrame) -> Column:
-    data_type = dict(df.dtypes)[col]
-    if data_type == "date":
-        return F.unix_date(F.col(col)).cast("long")
-    return F.col(col).cast("long")
+    return [F.col(c).asc_nulls_last() for c in (person, *order, *rest)]
 
 
 def assign_ids(
@@ -40,75 +34,38 @@ def assign_ids(
     person: str,
     order: list[str] | None = None,
     id_col: str = "id",
-    split_rows: int = 2_000_000,
-    groups: int = 64,
-    split_by: str | None = None,
-    first_id_col: str | None = None,
-    materialize: bool = True,
+    previous_col: str | None = None,
 ) -> DataFrame:
-    """Add ``id_col``: distinct ids 1..N, non-decreasing in ``person`` and then ``order``.
+    """Add ``id_col`` (first column): distinct ids 1..N in the order of ``person``,
+    then ``order``, then every other column.
 
-    With ``split_by`` set, a split person's blocks are ranges of that column, so ids
-    also stay ordered by it; without it, a split person's rows are ordered only
-    within each block.  ``first_id_col`` adds the lowest id of the row's person, so
-    that "the person's previous row" is simply ``id - 1`` when ``id > first``.
-
-    The input is read several times (counts, then numbering), so by default it is
-    checkpointed first: it is computed once, and a lost executor cannot change the
-    rows that the ids were counted from.
+    ``previous_col`` adds the id of the same person's previous row (NULL for the
+    person's first row).  It is found by a ``lag`` over the person's rows before the
+    sort, so use it only where rows per person are bounded, as on person-day tables.
     """
     order = list(order or [])
-    if materialize:
-        df = df.checkpoint()
     columns = df.columns
-    counts = df.groupBy(person).agg(F.count(F.lit(1)).alias("_n"))
-    # At most N / split_rows persons exceed split_rows: a proven bound for broadcast.
-    hot = counts.filter(F.col("_n") > split_rows).select(
-        person, F.ceil(F.col("_n") / F.lit(split_rows)).cast("int").alias("_splits")
-    )
-    keyed = df.join(F.broadcast(hot), person, "left")
-    if split_by is not None:
-        num = _as_number(split_by, df)
-        ranges = (
-            df.join(F.broadcast(hot), person, "left_semi")
-            .groupBy(person)
-            .agg(F.min(num).alias("_lo"), F.max(num).alias("_hi"))
-        )
-        keyed = keyed.join(F.broadcast(ranges), person, "left")
-        block = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-            F.coalesce(
-                F.floor((num - F.col("_lo")) * F.col("_splits") / (F.col("_hi") - F.col("_lo") + 1)),
-                F.col("_splits") - 1,
-            )
-        )
+    key = _sort_key(df, person, order)
+    if previous_col is not None:
+        by_person = Window.partitionBy(person).orderBy(*key[1:])
+        df = df.withColumn("_has_previous", F.lag(F.lit(True)).over(by_person).isNotNull())
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        raise RuntimeError("assign_ids needs spark.checkpoint.dir (a folder every executor can reach)")
+    ordered = df.orderBy(*key).checkpoint()
+    counts = dict(ordered.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    if not counts:
+        out = ordered.withColumn(id_col, F.lit(None).cast("bigint"))
     else:
-        fingerprint = F.xxhash64(*[F.col(c) for c in columns])
-        block = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(fingerprint, F.col("_splits")))
-    keyed = keyed.withColumn("_b", block.cast("int")).select(*columns, "_b")
-
-    blocks = keyed.groupBy(person, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    lo, hi = counts.agg(F.min(person), F.max(person)).first()
-    if lo is None:
-        return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    span = int(hi) - int(lo) + 1
-    group = F.floor((F.col(person) - F.lit(int(lo))) * F.lit(groups) / F.lit(span)).cast("int")
-    blocks = blocks.withColumn("_g", group)
-    inner = Window.partitionBy("_g").orderBy(person, "_b").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = blocks.withColumn("_cum", F.sum("_n").over(inner))
-    group_totals = blocks.groupBy("_g").agg(F.sum("_n").alias("_gn"))
-    # One row per group: this running sum is the only single-partition window.
-    outer = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    group_totals = group_totals.withColumn("_goff", F.coalesce(F.sum("_gn").over(outer), F.lit(0)))
-    offsets = blocks.join(F.broadcast(group_totals), "_g").select(
-        person, "_b", (F.col("_goff") + F.col("_cum") - F.col("_n")).alias("_off")
-    )
+        offsets, total = [], 0
+        for p in range(max(counts) + 1):
+            offsets.append(total)
+            total += counts.get(p, 0)
+        part = F.spark_partition_id()
+        position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _POSITION_BITS)
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part + 1)
+        out = ordered.withColumn(id_col, offset + position + 1)
     extra = []
-    if first_id_col is not None:
-        firsts = offsets.groupBy(person).agg((F.min("_off") + 1).cast("bigint").alias(first_id_col))
-        offsets = offsets.join(firsts, person)
-        extra = [first_id_col]
-    numbered = keyed.join(offsets, [person, "_b"])
-    within = Window.partitionBy(person, "_b").orderBy(*_sort_key(df, person, order))
-    return numbered.select(
-        (F.col("_off") + F.row_number().over(within)).cast("bigint").alias(id_col), *columns, *extra
-    )
+    if previous_col is not None:
+        extra = [F.when(F.col("_has_previous"), F.col(id_col) - 1).alias(previous_col)]
+    return out.select(id_col, *columns, *extra)

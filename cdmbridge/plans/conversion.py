@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cdmbridge import settings as cfg
 from cdmbridge.plans import domains, eras, people, slots, stem, supply, visits, vocabulary
+from cdmbridge.operators import small_table
 from cdmbridge.sources import Sources
 
 
@@ -41,21 +42,41 @@ class Conversion:
     def source_to_standard(self) -> DataFrame:
         return vocabulary.source_to_standard(self.src.concept, self.src.concept_relationship)
 
+    def _small(self, df: DataFrame) -> DataFrame:
+        return small_table(df, self.cfg.broadcast_rows)
+
     @cached_property
     def read_map(self) -> DataFrame:
         """Per medcode: Read code, source concept, each standard target and domain."""
-        return vocabulary.code_map(self.src.medical, "medcode", "read_code", cfg.VOCAB_READ,
-                                   self.source_to_source, self.source_to_standard, self.src.concept)
+        return self._small(vocabulary.code_map(self.src.medical, "medcode", "read_code", cfg.VOCAB_READ,
+                                               self.source_to_source, self.source_to_standard, self.src.concept))
 
     @cached_property
     def gemscript_maps(self) -> dict[str, DataFrame]:
-        return vocabulary.dated_code_map(self.src.product, "prodcode", "gemscriptcode", cfg.VOCAB_GEMSCRIPT,
+        maps = vocabulary.dated_code_map(self.src.product, "prodcode", "gemscriptcode", cfg.VOCAB_GEMSCRIPT,
                                          self.source_to_source, self.source_to_standard, self.src.concept)
+        return {name: self._small(m) for name, m in maps.items()}
+
+    @cached_property
+    def value_concepts(self) -> DataFrame:
+        return self._small(stem.value_concept_table(self.source_to_standard, self.src.concept))
+
+    @cached_property
+    def local_enttype_map(self) -> DataFrame:
+        return self._small(stem.local_code_map(self.source_to_standard, self.src.concept, cfg.VOCAB_LOCAL_ENTTYPE))
+
+    @cached_property
+    def unit_concepts(self) -> DataFrame:
+        return self._small(vocabulary.unit_concepts(self.src.concept))
 
     @cached_property
     def concept_ancestor(self) -> DataFrame:
         return vocabulary.concept_ancestor(self.src.concept, self.src.concept_relationship)
 
+    @cached_property
+    def ingredient_links(self) -> DataFrame:
+        return self._small(vocabulary.ingredient_links(self.concept_ancestor, self.src.concept))
+
     # -- mapped events ----------------------------------------------------------
     @cached_property
     def clinical_mapped(self) -> DataFrame:
@@ -66,7 +87,8 @@ class Conversion:
     def learned_supply(self) -> tuple[DataFrame, DataFrame]:
         if self._learned is not None:
             return self._learned
-        return supply.daysupply_decodes(self.src.therapy), supply.daysupply_modes(self.src.therapy)
+        return (self._small(supply.daysupply_decodes(self.src.therapy)),
+                self._small(supply.daysupply_modes(self.src.therapy)))
 
     @cached_property
     def therapy_supplied(self) -> DataFrame:
@@ -84,14 +106,13 @@ class Conversion:
 
     @cached_property
     def observation_period(self) -> DataFrame:
-        return people.observation_period(self.src.patient, self.src.practice, self.cfg.split_rows)
+        return people.observation_period(self.src.patient, self.src.practice)
 
     @cached_property
     def _visits(self) -> tuple[DataFrame, DataFrame]:
         details = visits.visit_detail_base(
-            visits.detail_rows(visits.event_days(self.src.clinical, self.src.therapy), self.src.consultation),
-            self.cfg.split_rows)
-        occurrences = visits.visit_occurrence(visits.visit_days(details), self.cfg.split_rows).checkpoint()
+            visits.detail_rows(visits.event_days(self.src.clinical, self.src.therapy), self.src.consultation))
+        occurrences = visits.visit_occurrence(visits.visit_days(details))
         return visits.visit_detail(details, occurrences), occurrences
 
     @cached_property
@@ -117,7 +138,7 @@ class Conversion:
 
     @cached_property
     def resolved_values(self) -> DataFrame:
-        return stem.resolve_value_concept(self.additional_values, self.source_to_standard, self.src.concept)
+        return stem.resolve_value_concept(self.additional_values, self.value_concepts)
 
     # -- stem -------------------------------------------------------------------
     @cached_property
@@ -130,13 +151,13 @@ class Conversion:
 
     @cached_property
     def stem_additional(self) -> DataFrame:
-        return stem.stem_additional(self.resolved_values, self.visit_occurrence, self.source_to_standard,
-                                    self.src.concept)
+        return stem.stem_additional(self.resolved_values, self.visit_occurrence, self.local_enttype_map,
+                                    self.unit_concepts)
 
     @cached_property
     def stem(self) -> DataFrame:
         feeds = [self.stem_clinical, self.stem_additional, self.stem_therapy]
-        return stem.stem(feeds, self.cfg.split_rows).checkpoint()
+        return stem.stem(feeds)
 
     def routed(self, table: str) -> DataFrame:
         return domains.ROUTES[table](self.stem)
@@ -144,16 +165,15 @@ class Conversion:
     # -- eras -------------------------------------------------------------------
     @cached_property
     def condition_era(self) -> DataFrame:
-        return eras.condition_era(self.routed("condition_occurrence"), self.cfg.split_rows)
+        return eras.condition_era(self.routed("condition_occurrence"))
 
     @cached_property
     def rolled_drugs(self) -> DataFrame:
-        return vocabulary.rollup_to_ingredient(self.routed("drug_exposure"), self.concept_ancestor,
-                                               self.src.concept)
+        return vocabulary.rollup_to_ingredient(self.routed("drug_exposure"), self.ingredient_links)
 
     @cached_property
     def drug_era(self) -> DataFrame:
-        return eras.drug_era(self.rolled_drugs, self.cfg.split_rows)
+        return eras.drug_era(self.rolled_drugs)
 
     # -- small tables -------------------------------------------------------------
     def location(self) -> DataFrame:
@@ -184,6 +204,6 @@ def entered_stem(conv: Conversion) -> DataFrame:
     therapy = conv.therapy_mapped.withColumn("_keep_entered", F.col("sysdate"))
     feeds.append(stem.stem_therapy(therapy, conv.visit_occurrence))
     entered_values = slots.additional_values(conv.decoded_slots, with_entry_date=True)
-    values = stem.resolve_value_concept(entered_values, conv.source_to_standard, conv.src.concept)
-    feeds.append(stem.stem_additional(values, conv.visit_occurrence, conv.source_to_standard, conv.src.concept))
+    values = stem.resolve_value_concept(entered_values, conv.value_concepts)
+    feeds.append(stem.stem_additional(values, conv.visit_occurrence, conv.local_enttype_map, conv.unit_concepts))
     return stem.stem_with_entry_dates(feeds)

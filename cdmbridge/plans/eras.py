@@ -33,11 +33,11 @@ def condition_spans(intervals: DataFrame, gap_days: int = settings.ERA_GAP_DAYS)
     )
 
 
-def condition_era(condition_occurrence: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+def condition_era(condition_occurrence: DataFrame) -> DataFrame:
     """Eras per person and condition; the count is of distinct start dates."""
     eras = condition_spans(condition_intervals(condition_occurrence))
     return assign_ids(eras, "person_id", ["condition_concept_id", "condition_era_start_date"],
-                      id_col="condition_era_id", split_rows=split_rows)
+                      id_col="condition_era_id")
 
 
 def drug_spans(rolled: DataFrame, gap_days: int = settings.ERA_GAP_DAYS) -> DataFrame:
@@ -60,10 +60,10 @@ def drug_spans(rolled: DataFrame, gap_days: int = settings.ERA_GAP_DAYS) -> Data
     )
 
 
-def drug_era(rolled: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+def drug_era(rolled: DataFrame) -> DataFrame:
     """Drug eras per person and ingredient, one row per era and drug type."""
     eras = drug_spans(rolled)
     numbered = assign_ids(eras, "person_id", ["drug_concept_id", "drug_era_start_date"],
-                          id_col="drug_era_id", split_rows=split_rows)
+                          id_col="drug_era_id")
     return numbered.select("drug_era_id", "person_id", "drug_concept_id", "drug_era_start_date",
                            "drug_era_end_date", "drug_exposure_count", "gap_days")

@@ -89,7 +89,7 @@ def death(patient: DataFrame) -> DataFrame:
     )
 
 
-def observation_period(patient: DataFrame, practice: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+def observation_period(patient: DataFrame, practice: DataFrame) -> DataFrame:
     """One period per patient with a known practice, eligible or not.
 
     Start is the later of first registration and the practice's up-to-standard date;
@@ -106,7 +106,7 @@ def observation_period(patient: DataFrame, practice: DataFrame, split_rows: int
         F.lit(settings.TYPE_PERIOD).alias("period_type_concept_id"),
     )
     return assign_ids(periods, "person_id", ["observation_period_start_date"],
-                      id_col="observation_period_id", split_rows=split_rows)
+                      id_col="observation_period_id")
 
 
 def restrict_to_persons(df: DataFrame, persons: DataFrame, person_col: str = "patid") -> DataFrame:

@@ -72,9 +72,10 @@ def stem_therapy(dated: DataFrame, visits: DataFrame, sig: Column | None = None)
                              {"end_date": F.col("end_date"), "sig": sig if sig is not None else null("string")})
 
 
-def resolve_value_concept(values: DataFrame, s2std: DataFrame, concept: DataFrame) -> DataFrame:
-    """Adds ``value_as_concept_id``: the first test that holds decides and a miss
-    gives NULL: a condition Read code, a drug Gemscript code, else a qualifier name."""
+def value_concept_table(s2std: DataFrame, concept: DataFrame) -> DataFrame:
+    """The concepts a decoded value can name: (``_vkind``, ``_vkey``) to ``_vcid``, one
+    row per key: the lowest standard target of a Read or Gemscript code, and the
+    qualifier concepts by name."""
     read = vocabulary.standard_targets(s2std, settings.VOCAB_READ).groupBy(
         F.col("source_code").alias("_vkey")).agg(F.min("target_concept_id").alias("_vcid")).withColumn(
         "_vkind", F.lit("read"))
@@ -83,7 +84,13 @@ def resolve_value_concept(values: DataFrame, s2std: DataFrame, concept: DataFram
         "_vkind", F.lit("drug"))
     qual = vocabulary.value_concepts_by_name(concept).select(
         F.col("_qual_name").alias("_vkey"), F.col("_qual_concept").alias("_vcid"), F.lit("qual").alias("_vkind"))
-    table = read.unionByName(drug).unionByName(qual)
+    return read.unionByName(drug).unionByName(qual)
+
+
+def resolve_value_concept(values: DataFrame, table: DataFrame) -> DataFrame:
+    """Adds ``value_as_concept_id``: the first test that holds decides and a miss
+    gives NULL: a condition Read code, a drug Gemscript code, else a qualifier name.
+    ``table`` comes from :func:`value_concept_table`."""
     kind = (F.when(F.col("data") == "Read code for condition", F.lit("read"))
             .when(F.col("data") == "Drug code", F.lit("drug"))
             .when(F.col("qualifier_source_value").isNotNull(), F.lit("qual")))
@@ -106,11 +113,10 @@ def local_code_map(s2std: DataFrame, concept: DataFrame, vocab: str) -> DataFram
         "_code", "_target", F.coalesce("_target_domain", "_own_domain").alias("_domain"))
 
 
-def stem_additional(resolved: DataFrame, visits: DataFrame, s2std: DataFrame, concept: DataFrame) -> DataFrame:
+def stem_additional(resolved: DataFrame, visits: DataFrame, local: DataFrame, units: DataFrame) -> DataFrame:
     """Decoded additional values on visit days, mapped through the local record-type
-    vocabulary by their source value."""
-    local = local_code_map(s2std, concept, settings.VOCAB_LOCAL_ENTTYPE)
-    units = vocabulary.unit_concepts(concept)
+    vocabulary by their source value (``local`` from :func:`local_code_map`; ``units``
+    from :func:`vocabulary.unit_concepts`)."""
     rows = resolved.join(local, F.col("source_value") == F.col("_code"), "left")
     rows = rows.join(units, F.col("unit_source_value") == F.col("_unit_code"), "left")
     rows = attach_visit(rows, visits, "patid", "eventdate", "inner")
@@ -164,11 +170,10 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     return out
 
 
-def stem(feeds: list[DataFrame], split_rows: int = 2_000_000) -> DataFrame:
+def stem(feeds: list[DataFrame]) -> DataFrame:
     """Distinct union of the feeds on all 21 columns, with dense ids in person order."""
     rows = union_feeds([f.select(*STEM_COLUMNS) for f in feeds]).distinct()
-    return assign_ids(rows, "person_id", ["start_date", "domain_id", "concept_id"], id_col="id",
-                      split_rows=split_rows)
+    return assign_ids(rows, "person_id", ["start_date", "domain_id", "concept_id"], id_col="id")
 
 
 def stem_with_entry_dates(feeds: list[DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 A visit detail is a distinct (person, day, consultation, staff, consultation type) of
 a dated event that belongs to a known consultation; a visit is a person's day.  Ids
 are dense and ordered by person and day, so the previous detail or visit of the same
-person is simply the previous id: no per-person window is needed to link them.
+person is simply the previous id.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def detail_rows(days: DataFrame, consultation: DataFrame) -> DataFrame:
     return days.join(types, "consid").select("patid", "eventdate", "consid", "staffid", "constype").distinct()
 
 
-def visit_detail_base(tuples: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+def visit_detail_base(tuples: DataFrame) -> DataFrame:
     """Visit details with dense ids and the link to the person's previous detail."""
     rows = tuples.select(
         F.col("patid").alias("person_id"),
@@ -45,10 +45,9 @@ def visit_detail_base(tuples: DataFrame, split_rows: int = 2_000_000) -> DataFra
     )
     numbered = assign_ids(
         rows, "person_id", ["visit_detail_start_date", "consid", "provider_id", "constype"],
-        id_col="visit_detail_id", split_rows=split_rows, split_by="visit_detail_start_date",
-        first_id_col="_first",
+        id_col="visit_detail_id", previous_col="_previous",
     )
-    previous = F.when(F.col("visit_detail_id") > F.col("_first"), F.col("visit_detail_id") - 1)
+    previous = F.col("_previous")
     return numbered.select(
         "visit_detail_id", "person_id",
         null("int").alias("visit_detail_concept_id"),
@@ -80,14 +79,14 @@ def visit_days(details: DataFrame) -> DataFrame:
     )
 
 
-def visit_occurrence(days: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+def visit_occurrence(days: DataFrame) -> DataFrame:
     """Visits from person-day maxima: id = rank of (person, day), linked to the
     person's previous visit."""
     numbered = assign_ids(
         days, "person_id", ["visit_start_date"], id_col="visit_occurrence_id",
-        split_rows=split_rows, split_by="visit_start_date", first_id_col="_first",
+        previous_col="_previous",
     )
-    previous = F.when(F.col("visit_occurrence_id") > F.col("_first"), F.col("visit_occurrence_id") - 1)
+    previous = F.col("_previous")
     return numbered.select(
         "visit_occurrence_id", "person_id",
         null("int").alias("visit_concept_id"),
@@ -118,9 +117,8 @@ def visit_detail(details: DataFrame, visits: DataFrame) -> DataFrame:
     return attach_visit(details, visits, "person_id", "visit_detail_start_date", "left")
 
 
-def build_visits(clinical: DataFrame, therapy: DataFrame, consultation: DataFrame,
-                 split_rows: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
+def build_visits(clinical: DataFrame, therapy: DataFrame, consultation: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(visit_detail, visit_occurrence) from the clinical and therapy feeds."""
-    details = visit_detail_base(detail_rows(event_days(clinical, therapy), consultation), split_rows)
-    visits = visit_occurrence(visit_days(details), split_rows)
+    details = visit_detail_base(detail_rows(event_days(clinical, therapy), consultation))
+    visits = visit_occurrence(visit_days(details))
     return visit_detail(details, visits), visits

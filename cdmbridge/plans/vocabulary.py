@@ -8,7 +8,7 @@ target and is small enough for Spark to broadcast when its size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
@@ -236,13 +236,19 @@ def map_codes_at_date(events: DataFrame, date: str, key: str, maps: dict[str, Da
     """
     ev = events.join(maps["codes"], key, "inner")
 
-    def applies(m: DataFrame):
-        return (ev[key] == m[key]) & (ev[date] >= m["_from"]) & (ev[date] <= m["_to"])
-
-    targets = maps["targets"]
-    ev = ev.join(targets, applies(targets), "left").select(ev["*"], targets["concept_id"], targets["target_domain_id"])
-    sources = maps["sources"]
-    ev = ev.join(sources, applies(sources), "left").select(ev["*"], sources["source_concept_id"])
+    def dated(m: DataFrame, prefix: str, keep: list[str]) -> tuple[DataFrame, Column]:
+        renamed = m.select(*[F.col(c).alias(prefix + c) for c in (key, "_from", "_to", *keep)])
+        applies = ((F.col(key) == F.col(prefix + key)) & (F.col(date) >= F.col(prefix + "_from"))
+                   & (F.col(date) <= F.col(prefix + "_to")))
+        return renamed, applies
+
+    targets, applies = dated(maps["targets"], "_t", ["concept_id", "target_domain_id"])
+    ev = ev.join(targets, applies, "left").select(
+        *events.columns, *[c for c in maps["codes"].columns if c != key],
+        F.col("_tconcept_id").alias("concept_id"), F.col("_ttarget_domain_id").alias("target_domain_id"))
+    sources, applies = dated(maps["sources"], "_s", ["source_concept_id"])
+    ev = ev.join(sources, applies, "left").select(
+        *ev.columns, F.col("_ssource_concept_id").alias("source_concept_id"))
     ev = ev.join(maps["domains"], key, "left")
     has_target = F.col("concept_id").isNotNull() & (F.col("concept_id") != 0)
     domain = F.when(has_target, F.col("target_domain_id")).otherwise(
@@ -326,13 +332,9 @@ def value_concepts_by_name(concept: DataFrame) -> DataFrame:
     )
 
 
-def rollup_to_ingredient(drug_exposure: DataFrame, ancestor: DataFrame, concept: DataFrame) -> DataFrame:
-    """One row per exposure and ingredient ancestor (standard 'Drug' of class
-    'Ingredient'); a drug that is an ingredient rolls up to itself.
-
-    The closure is filtered to ingredient ancestors before the join to the facts.
-    The end is the first of the end date, start + days supply, start + 1 day.
-    """
+def ingredient_links(ancestor: DataFrame, concept: DataFrame) -> DataFrame:
+    """(``drug_concept_id``, ``ingredient_concept_id``): the closure cut down to its
+    ingredient ancestors (standard 'Drug' concepts of class 'Ingredient')."""
     ingredients = concept.filter(
         (F.col("standard_concept") == "S") & (F.col("domain_id") == "Drug")
         & (F.col("concept_class_id") == "Ingredient")
@@ -340,6 +342,16 @@ def rollup_to_ingredient(drug_exposure: DataFrame, ancestor: DataFrame, concept:
     links = ancestor.join(
         ingredients, ancestor["ancestor_concept_id"] == ingredients["ingredient_concept_id"]
     ).select(F.col("descendant_concept_id").alias("drug_concept_id"), "ingredient_concept_id")
+    return links
+
+
+def rollup_to_ingredient(drug_exposure: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per exposure and ingredient ancestor; a drug that is an ingredient rolls
+    up to itself, a combination drug gives one row per ingredient, a drug without one
+    drops.  ``links`` comes from :func:`ingredient_links`.
+
+    The end is the first of the end date, start + days supply, start + 1 day.
+    """
     start = F.col("drug_exposure_start_date")
     end = F.coalesce(
         F.col("drug_exposure_end_date"),

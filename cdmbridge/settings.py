@@ -132,11 +132,10 @@ class Settings:
     """Run settings.
 
     ``run_date`` stands in for today's date in release records so that reruns are
-    reproducible; ``split_rows`` is the number of rows per person above which id
-    assignment splits that person's rows over several tasks.
+    reproducible.  ``broadcast_rows`` bounds the lookup tables derived from the
+    dictionaries (code maps) that are broadcast to the event joins.
     """
 
     run_date: _dt.date = field(default_factory=_dt.date.today)
     release: ReleaseTexts = field(default_factory=ReleaseTexts)
-    split_rows: int = 2_000_000
-    id_groups: int = 64
+    broadcast_rows: int = 2_000_000
