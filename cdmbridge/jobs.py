@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmbridge.plans import people, slots, supply, vocabulary
+from cdmbridge.plans import people, quality, slots, supply, vocabulary
 from cdmbridge.plans.conversion import Conversion
 from cdmbridge.sources import Sources
 
@@ -267,3 +267,49 @@ def condition_era(spark: SparkSession, folder: str) -> DataFrame:
 def drug_era(spark: SparkSession, folder: str) -> DataFrame:
     """Drug eras per ingredient with a 30-day gap."""
     return _conv(spark, folder).drug_era
+
+
+# -- release record --------------------------------------------------------------------
+def cdm_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The release record.  Its vocabulary version is that of the vocabulary release
+    row (id 'None'); the extract carries no vocabulary table, so that row is derived
+    from the concept table, dated by its latest concept."""
+    conv = _conv(spark, folder)
+    vocab = conv.src.concept.agg(F.max("valid_start_date").alias("_latest")).select(
+        F.lit("None").alias("vocabulary_id"),
+        F.concat(F.lit("concepts to "), F.date_format("_latest", "yyyy-MM-dd")).alias("vocabulary_version"))
+    return people.cdm_source(spark, vocab, conv.cfg.release, conv.cfg.run_date)
+
+
+# -- checks and reports ------------------------------------------------------------------
+def source_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each basic check of the raw extract, per source table."""
+    return quality.source_checks(Sources(spark, folder))
+
+
+def events_outside_observation(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated clinical and therapy rows outside their patient's observation period."""
+    conv = _conv(spark, folder)
+    return quality.events_outside_observation(conv.src.clinical, conv.src.therapy, conv.observation_period)
+
+
+def unmapped_source_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Read and Gemscript codes in use that reach no standard concept."""
+    conv = _conv(spark, folder)
+    return quality.unmapped_source_codes(conv.src, conv.source_to_standard)
+
+
+def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of clinical and therapy rows and codes that map to a standard concept."""
+    conv = _conv(spark, folder)
+    return quality.mapping_coverage(conv.src, conv.source_to_standard)
+
+
+def approx_persons_per_concept(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct persons per condition concept."""
+    return quality.approx_persons_per_concept(_conv(spark, folder).routed("condition_occurrence"))
+
+
+def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile of the values of each measurement concept."""
+    return quality.approx_value_quantiles(_conv(spark, folder).routed("measurement"))
