@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmbridge.plans import people, quality, slots, supply, vocabulary
+from cdmbridge.plans import people, publish, quality, slots, supply, vocabulary
 from cdmbridge.plans.conversion import Conversion
 from cdmbridge.sources import Sources
 
@@ -313,3 +313,16 @@ def approx_persons_per_concept(spark: SparkSession, folder: str) -> DataFrame:
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile of the values of each measurement concept."""
     return quality.approx_value_quantiles(_conv(spark, folder).routed("measurement"))
+
+
+# -- releases ------------------------------------------------------------------------------
+def publish_cdm(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every release table (into a folder under ``spark.checkpoint.dir`` named for
+    the extract) and return the row counts read back from it."""
+    return publish.publish_cdm(_conv(spark, folder), publish.release_folder(spark, folder, "full"))
+
+
+def publish_by_chunks(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    """The release built one chunk of people (``patid % chunks``) at a time."""
+    return publish.publish_by_chunks(_conv(spark, folder), publish.release_folder(spark, folder, "chunked"),
+                                     chunks)
