@@ -3,9 +3,8 @@
 Each round joins the pairs reachable by walks of exactly k edges with the edges,
 giving walks of k + 1 edges.  Each round's pairs are checkpointed, so lineage stays
 short however deep the graph is.  On an acyclic graph the loop ends when the
-frontier is empty and the longest walk between two nodes is their longest path.  If
-the graph has a cycle the loop ends once a round finds no pair that was not already
-known, so no pair is ever repeated.
+frontier is empty, and the longest walk between two nodes is their longest path.  A
+graph with a cycle is walked along simple paths only, which also ends.
 """
 
 from __future__ import annotations
@@ -16,17 +15,17 @@ from pyspark.sql import functions as F
 
 def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """Pairs (``descendant``, ``ancestor``) joined by one or more edges, with
-    ``min_levels`` and ``max_levels``: the fewest and most edges on a walk.
+    ``min_levels`` and ``max_levels``: the fewest and most edges on a simple path.
 
     A round is one checkpointed join plus two reads of its result (is it empty, does
-    it hold a pair (x, x)).  Only once a pair (x, x) shows a cycle are the pairs known
-    so far kept, and the loop ends at the first round that finds none not known.
-    The rounds are united once at the end.
+    it hold a pair (x, x)).  On an acyclic graph every walk is a simple path, so the
+    rounds need only the distinct pairs reached at each length.  When a pair (x, x)
+    shows a cycle, the paths are followed with the set of nodes they visited instead
+    (:func:`_simple_path_levels`).  The rounds are united once at the end.
     """
     step = edges.select(F.col(child).alias("_via"), F.col(parent).alias("ancestor")).distinct().checkpoint()
     frontier = step.select(F.col("_via").alias("descendant"), "ancestor")
     rounds = [frontier.select("descendant", "ancestor", F.lit(1).alias("level"))]
-    known = None
     level = 1
     while True:
         level += 1
@@ -34,16 +33,39 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
         nxt = reach.join(step, "_via").select("descendant", "ancestor").distinct().checkpoint()
         if nxt.isEmpty():
             break
+        if not nxt.filter(F.col("descendant") == F.col("ancestor")).isEmpty():
+            return _summarise(_simple_path_levels(step))
         rounds.append(nxt.select("descendant", "ancestor", F.lit(level).alias("level")))
-        if known is None and not nxt.filter(F.col("descendant") == F.col("ancestor")).isEmpty():
-            known = _union([r.select("descendant", "ancestor") for r in rounds[:-1]]).distinct().checkpoint()
-        if known is not None:
-            new = nxt.join(known, ["descendant", "ancestor"], "left_anti")
-            if new.isEmpty():
-                break
-            known = known.unionByName(new).checkpoint()
         frontier = nxt
-    return _union(rounds).groupBy("descendant", "ancestor").agg(
+    return _summarise(_union(rounds))
+
+
+def _simple_path_levels(step: DataFrame) -> DataFrame:
+    """(descendant, ancestor, level) for every simple path, found by extending paths
+    only to nodes they have not visited.  Paths that visited the same set of nodes
+    and stand at the same node have the same extensions, so one of them is kept;
+    every round adds a node to each set, so the loop ends."""
+    frontier = step.select(
+        F.col("_via").alias("descendant"), "ancestor",
+        F.array_sort(F.array(F.col("_via"), F.col("ancestor"))).alias("visited"),
+    ).filter(F.col("descendant") != F.col("ancestor")).distinct().checkpoint()
+    rounds = [frontier]
+    while True:
+        reach = frontier.select("descendant", F.col("ancestor").alias("_via"), "visited")
+        nxt = (reach.join(step, "_via")
+               .filter(~F.array_contains(F.col("visited"), F.col("ancestor")))
+               .select("descendant", "ancestor",
+                       F.array_sort(F.concat(F.col("visited"), F.array(F.col("ancestor")))).alias("visited"))
+               .distinct().checkpoint())
+        if nxt.isEmpty():
+            break
+        rounds.append(nxt)
+        frontier = nxt
+    return _union(rounds).select("descendant", "ancestor", (F.size("visited") - 1).alias("level"))
+
+
+def _summarise(levels: DataFrame) -> DataFrame:
+    return levels.groupBy("descendant", "ancestor").agg(
         F.min("level").alias("min_levels"), F.max("level").alias("max_levels")
     )
 
