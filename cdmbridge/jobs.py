@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmbridge.plans import people, publish, quality, slots, supply, vocabulary
-from cdmbridge.plans.conversion import Conversion
+from cdmbridge import settings
+from cdmbridge.plans import eras, incremental, people, publish, quality, slots, supply, visits, vocabulary
+from cdmbridge.plans.conversion import Conversion, entered_stem
 from cdmbridge.sources import Sources
 
 
@@ -326,3 +327,39 @@ def publish_by_chunks(spark: SparkSession, folder: str, chunks: int = 4) -> Data
     """The release built one chunk of people (``patid % chunks``) at a time."""
     return publish.publish_by_chunks(_conv(spark, folder), publish.release_folder(spark, folder, "chunked"),
                                      chunks)
+
+
+# -- incremental tables -----------------------------------------------------------------------
+ENTRY_CUTOFF = "2020-12-31"
+
+
+def visit_occurrence_upsert(spark: SparkSession, folder: str, cutoff: str = ENTRY_CUTOFF) -> DataFrame:
+    """Visits loaded from events entered up to ``cutoff``, then upserted with the events
+    entered later: days already present keep their ids and take the new maxima."""
+    src = Sources(spark, folder)
+    out = publish.release_folder(spark, folder, "visit_upsert")
+    entered = F.col("sysdate") <= F.lit(cutoff).cast("date")
+    early = [src.clinical.filter(entered), src.therapy.filter(entered)]
+    late = [src.clinical.filter(~entered), src.therapy.filter(~entered)]
+    incremental.load_visits(visits.day_maxima(early, src.consultation), out)
+    incremental.merge_visits(spark, out, visits.day_maxima(late, src.consultation))
+    return incremental.read_visits(spark, out)
+
+
+def condition_era_incremental(spark: SparkSession, folder: str, cutoff: str = ENTRY_CUTOFF) -> DataFrame:
+    """Condition eras built from occurrences entered up to ``cutoff``, then extended
+    with those entered later, rebuilding only the eras they touch.  An occurrence's
+    entry date is that of the earliest source row behind it (a decoded value takes
+    its clinical event's)."""
+    conv = _conv(spark, folder)
+    out = publish.release_folder(spark, folder, "condition_era_incremental")
+    rows = entered_stem(conv).filter(F.col("domain_id").isin(*settings.ROUTED_DOMAINS["condition_occurrence"]))
+    occurrences = rows.select(
+        "person_id", F.col("concept_id").alias("condition_concept_id"),
+        F.col("start_date").alias("condition_start_date"), F.col("end_date").alias("condition_end_date"),
+        "entered").checkpoint()
+    early = F.col("entered") <= F.lit(cutoff).cast("date")
+    stored = eras.condition_intervals(occurrences.filter(early))
+    incremental.load_condition_eras(stored, out)
+    incremental.merge_condition_eras(spark, out, stored, eras.condition_intervals(occurrences.filter(~early)))
+    return incremental.read_condition_eras(spark, out)

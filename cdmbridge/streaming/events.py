@@ -23,15 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdmbridge import settings
-from cdmbridge.functions import as_text, practice_of
 from cdmbridge.plans import stem as stem_plan
 from cdmbridge.plans import visits as visit_plan
 from cdmbridge.plans.conversion import Conversion
 from cdmbridge.sources.tables import SOURCE_SCHEMAS
 
-EVENT_COLUMNS = ["patid", "eventdate", "consid", "staffid"]
-
-
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table read as a stream of Parquet files, with its declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
@@ -46,26 +42,10 @@ def _batches_writer(out: str):
     return write
 
 
-def day_maxima(feeds: list[DataFrame], consultation: DataFrame) -> DataFrame:
-    """Per person and day: the maxima of provider, care site and source value over the
-    dated events of the feeds that belong to a known consultation.  Works on streams
-    and on tables alike."""
-    events = feeds[0].select(*EVENT_COLUMNS)
-    for feed in feeds[1:]:
-        events = events.unionByName(feed.select(*EVENT_COLUMNS))
-    types = consultation.select("consid", "constype").distinct()
-    details = events.filter(F.col("eventdate").isNotNull()).join(types, "consid")
-    return details.groupBy(F.col("patid").alias("person_id"), F.col("eventdate").alias("visit_start_date")).agg(
-        F.max("staffid").alias("provider_id"),
-        F.max(practice_of("patid")).alias("care_site_id"),
-        F.max(as_text("constype")).alias("visit_source_value"),
-    )
-
-
 def stream_visit_days(feeds: list[DataFrame], consultation: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Start the stream of person-day maxima of the streamed ``feeds``; returns the
     running query, which stops once the sources are drained."""
-    days = day_maxima(feeds, consultation)
+    days = visit_plan.day_maxima(feeds, consultation)
     return (days.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(_batches_writer(out)).trigger(availableNow=True).start())
 
@@ -134,7 +114,7 @@ def stem_clinical_from_stream(spark: SparkSession, clinical_dir: str, conv: Conv
     clinical = read_stream(spark, clinical_dir, "clinical")
     stream_visit_days([clinical], conv.src.consultation, f"{base}/days", f"{base}/days_checkpoint").awaitTermination()
     stream_stem_clinical_rows(clinical, conv.read_map, f"{base}/rows", f"{base}/rows_checkpoint").awaitTermination()
-    therapy_days = day_maxima([conv.src.therapy], conv.src.consultation)
+    therapy_days = visit_plan.day_maxima([conv.src.therapy], conv.src.consultation)
     visits = visit_plan.visit_occurrence(read_visit_days(spark, f"{base}/days", also=therapy_days))
     return read_stem_clinical(spark, f"{base}/rows", visits, settings.TYPE_EHR_RECORD).select(
         *STREAMED_STEM_COLUMNS)
