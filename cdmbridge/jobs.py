@@ -363,3 +363,10 @@ def condition_era_incremental(spark: SparkSession, folder: str, cutoff: str = EN
     incremental.load_condition_eras(stored, out)
     incremental.merge_condition_eras(spark, out, stored, eras.condition_intervals(occurrences.filter(~early)))
     return incremental.read_condition_eras(spark, out)
+
+
+def additional_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded structured records of the persons in the person table, dated, with
+    qualifier concepts and day-based visit keys, sorted by patient."""
+    conv = _conv(spark, folder)
+    return slots.additional_extract(conv.decoded_slots, conv.src.consultation, conv.person)

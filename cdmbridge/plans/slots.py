@@ -166,3 +166,44 @@ def map_qualifiers(values: DataFrame) -> DataFrame:
     table = F.create_map(*[x for text, cid in settings.QUALIFIER_CONCEPTS.items() for x in (F.lit(text), F.lit(cid))])
     return values.withColumn("qualifier_concept_id",
                              F.try_element_at(table, F.col("qualifier_source_value")).cast("int"))
+
+
+EXTRACT_COLUMNS = [
+    "patid", "eventdate", "staffid", "value_as_string", "value_as_number", "value_as_date", "unit_source_value",
+    "care_site_id", "constype", "visit_occurrence_id", "qualifier_source_value", "qualifier_concept_id", "data",
+    "source_value",
+]
+
+
+def additional_extract(decoded: DataFrame, consultation: DataFrame, persons: DataFrame) -> DataFrame:
+    """A stand-alone extract of the decoded structured records of ``persons``
+    (column ``person_id``), for people-level exports rather than the stem.
+
+    It differs from :func:`additional_values`: undated rows drop; the consultation
+    type comes from the consultation table, joined on (patid, consid); an absent
+    unit, qualifier or score label is ''; the care site is the patient id's last five
+    digits as text, leading zeros kept; the visit key is the patient id followed by
+    the day as ``yyyyMMdd``; the source value key treats NULL parts as empty.  Rows
+    are distinct with their consultation, which is then dropped, so equal rows can
+    remain; they come out sorted by patient.
+    """
+    kind = F.col("kind")
+    rows = decoded.filter(F.col("eventdate").isNotNull()).join(
+        persons.select(F.col("person_id").alias("patid")), "patid", "left_semi")
+    types = consultation.select("patid", "consid", F.col("constype").alias("_constype")).distinct()
+    rows = rows.join(types, ["patid", "consid"], "left")
+    patid_text = F.col("patid").cast("string")
+    label = F.when(kind == "score", F.coalesce(F.col("data"), F.lit(""))).otherwise(F.col("data"))
+    key = F.concat_ws("", *[F.coalesce(part, F.lit("")) for part in (
+        F.col("enttype").cast("string"), F.lit("-"), F.col("category"), F.lit("-"), F.col("description"),
+        F.lit("-"), F.col("data"))])
+    distinct = rows.select(
+        "patid", "eventdate", "consid", "staffid", "value_as_string", "value_as_number", "value_as_date",
+        F.coalesce(F.col("unit_source_value"), F.lit("")).alias("unit_source_value"),
+        F.substring(patid_text, -5, 5).alias("care_site_id"),
+        F.col("_constype").alias("constype"),
+        F.concat(patid_text, F.date_format("eventdate", "yyyyMMdd")).alias("visit_occurrence_id"),
+        F.coalesce(F.col("qualifier_source_value"), F.lit("")).alias("qualifier_source_value"),
+        label.alias("data"), key.alias("source_value"),
+    ).distinct().drop("consid")
+    return map_qualifiers(distinct).select(*EXTRACT_COLUMNS).orderBy("patid")
