@@ -64,6 +64,18 @@ def stem_clinical(clinical: DataFrame, read_map: DataFrame, visits: DataFrame,
     return stem_coded_events(medical_events(clinical, read_map), visits, type_concept_id)
 
 
+def stem_referral(referral: DataFrame, read_map: DataFrame, visits: DataFrame) -> DataFrame:
+    """Referral events (clinical layout, Read-coded by medcode) on visit days, with
+    the referral type concept."""
+    return stem_clinical(referral, read_map, visits, settings.TYPE_REFERRAL)
+
+
+def stem_immunisation(immunisation: DataFrame, read_map: DataFrame, visits: DataFrame) -> DataFrame:
+    """Immunisation events (clinical layout, Read-coded by medcode) on visit days,
+    typed as electronic health record entries like clinical events."""
+    return stem_clinical(immunisation, read_map, visits, settings.TYPE_EHR_RECORD)
+
+
 def stem_therapy(dated: DataFrame, visits: DataFrame, sig: Column | None = None) -> DataFrame:
     """Prescriptions on visit days; ``dated`` is the output of ``map_codes_at_date``
     over prescriptions that carry ``end_date``."""
