@@ -35,6 +35,7 @@ def assign_ids(
     order: list[str] | None = None,
     id_col: str = "id",
     previous_col: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` (first column): distinct ids 1..N in the order of ``person``,
     then ``order``, then every other column.
@@ -42,6 +43,10 @@ def assign_ids(
     ``previous_col`` adds the id of the same person's previous row (NULL for the
     person's first row).  It is found by a ``lag`` over the person's rows before the
     sort, so use it only where rows per person are bounded, as on person-day tables.
+
+    ``distinct`` numbers the distinct rows.  Copies are combined map-side before
+    their shuffle, so even a group of copies holding a large share of the rows costs
+    each task one row.
     """
     order = list(order or [])
     columns = df.columns
@@ -52,6 +57,8 @@ def assign_ids(
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         raise RuntimeError("assign_ids needs spark.checkpoint.dir (a folder every executor can reach)")
+    if distinct:
+        df = df.distinct()
     ordered = df.orderBy(*key).checkpoint()
     counts = dict(ordered.groupBy(F.spark_partition_id().alias("p")).count().collect())
     if not counts:

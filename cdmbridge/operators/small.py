@@ -2,7 +2,7 @@
 
 A code map is built by joining a code dictionary to the vocabulary.  Its size is set
 by the dictionaries, not by the number of events, but the optimizer can only guess it
-from the plan.  Materializing it once gives the exact row count: under the bound, the
+from the plan.  Making it once gives the exact row count: under the bound, the
 table is broadcast, so the large event table is joined without a shuffle and a code
 that holds a large share of the events cannot skew a task; over the bound, Spark's
 shuffle joins (with adaptive skew handling) are used instead.
@@ -10,11 +10,17 @@ shuffle joins (with adaptive skew handling) are used instead.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` checkpointed once; marked for broadcast when it has at most ``max_rows`` rows."""
-    fixed = df.checkpoint()
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+    """``df`` made once (kept in memory, spilling to disk) and counted; marked for
+    broadcast when it has at most ``max_rows`` rows.
+
+    The table is derived deterministically from the dictionaries, so a lost cached
+    block is recomputed to the same rows; its lineage is a few joins of dictionaries.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

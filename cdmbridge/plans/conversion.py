@@ -156,8 +156,13 @@ class Conversion:
 
     @cached_property
     def stem(self) -> DataFrame:
-        feeds = [self.stem_clinical, self.stem_additional, self.stem_therapy]
-        return stem.stem(feeds)
+        """The feeds are built without visits and joined to them once, united."""
+        feeds = [
+            stem.stem_clinical(self.src.clinical, self.read_map, None),
+            stem.stem_additional(self.resolved_values, None, self.local_enttype_map, self.unit_concepts),
+            stem.stem_therapy(self.therapy_mapped, None),
+        ]
+        return stem.stem(feeds, self.visit_occurrence)
 
     def routed(self, table: str) -> DataFrame:
         return domains.ROUTES[table](self.stem)

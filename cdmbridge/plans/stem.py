@@ -16,6 +16,15 @@ from cdmbridge.operators import assign_ids
 from cdmbridge.plans import vocabulary
 from cdmbridge.plans.visits import attach_visit
 
+
+def _on_visit_days(df: DataFrame, visits: DataFrame | None) -> DataFrame:
+    """Rows on visit days with their ``visit_occurrence_id``.  Without ``visits`` the
+    id is left NULL and no row drops: :func:`stem` joins the united feeds to the
+    visits once."""
+    if visits is None:
+        return df.withColumn("visit_occurrence_id", F.lit(None).cast("bigint"))
+    return attach_visit(df, visits, "patid", "eventdate", "inner")
+
 STEM_TYPES = {
     "domain_id": "string", "person_id": "bigint", "visit_occurrence_id": "bigint",
     "provider_id": "bigint", "start_datetime": "timestamp_ntz", "concept_id": "int",
@@ -33,14 +42,14 @@ def stem_row(**given: Column) -> list[Column]:
     return [(given[c] if c in given else F.lit(None)).cast(t).alias(c) for c, t in STEM_TYPES.items()]
 
 
-def stem_coded_events(mapped: DataFrame, visits: DataFrame, type_concept_id: int,
+def stem_coded_events(mapped: DataFrame, visits: DataFrame | None, type_concept_id: int,
                       extra: dict[str, Column] | None = None) -> DataFrame:
     """Stem rows of a feed mapped through its code dictionary, on visit days only.
 
     ``mapped`` has patid, eventdate, staffid, the code as ``source_value``,
     ``source_concept_id``, ``concept_id`` and ``domain_id``.
     """
-    on_visit = attach_visit(mapped, visits, "patid", "eventdate", "inner")
+    on_visit = _on_visit_days(mapped, visits)
     cols = dict(
         domain_id=F.col("domain_id"), person_id=F.col("patid"),
         visit_occurrence_id=F.col("visit_occurrence_id"), provider_id=F.col("staffid"),
@@ -58,7 +67,7 @@ def medical_events(feed: DataFrame, read_map: DataFrame) -> DataFrame:
     return feed.join(read_map, "medcode").withColumnRenamed("read_code", "source_value")
 
 
-def stem_clinical(clinical: DataFrame, read_map: DataFrame, visits: DataFrame,
+def stem_clinical(clinical: DataFrame, read_map: DataFrame, visits: DataFrame | None,
                   type_concept_id: int = settings.TYPE_EHR_RECORD) -> DataFrame:
     """Clinical (and referral or immunisation) events on visit days."""
     return stem_coded_events(medical_events(clinical, read_map), visits, type_concept_id)
@@ -76,7 +85,7 @@ def stem_immunisation(immunisation: DataFrame, read_map: DataFrame, visits: Data
     return stem_clinical(immunisation, read_map, visits, settings.TYPE_EHR_RECORD)
 
 
-def stem_therapy(dated: DataFrame, visits: DataFrame, sig: Column | None = None) -> DataFrame:
+def stem_therapy(dated: DataFrame, visits: DataFrame | None, sig: Column | None = None) -> DataFrame:
     """Prescriptions on visit days; ``dated`` is the output of ``map_codes_at_date``
     over prescriptions that carry ``end_date``."""
     mapped = dated.withColumnRenamed("gemscriptcode", "source_value")
@@ -125,13 +134,13 @@ def local_code_map(s2std: DataFrame, concept: DataFrame, vocab: str) -> DataFram
         "_code", "_target", F.coalesce("_target_domain", "_own_domain").alias("_domain"))
 
 
-def stem_additional(resolved: DataFrame, visits: DataFrame, local: DataFrame, units: DataFrame) -> DataFrame:
+def stem_additional(resolved: DataFrame, visits: DataFrame | None, local: DataFrame, units: DataFrame) -> DataFrame:
     """Decoded additional values on visit days, mapped through the local record-type
     vocabulary by their source value (``local`` from :func:`local_code_map`; ``units``
     from :func:`vocabulary.unit_concepts`)."""
     rows = resolved.join(local, F.col("source_value") == F.col("_code"), "left")
     rows = rows.join(units, F.col("unit_source_value") == F.col("_unit_code"), "left")
-    rows = attach_visit(rows, visits, "patid", "eventdate", "inner")
+    rows = _on_visit_days(rows, visits)
     keep = [c for c in rows.columns if c.startswith("_keep_")]
     return rows.select(*stem_row(
         domain_id=F.coalesce(F.col("_domain"), F.lit(settings.DOMAIN_DEFAULT)),
@@ -161,7 +170,7 @@ def stem_lab(labs: DataFrame, visits: DataFrame, local_map: DataFrame, result_co
     rows = rows.join(ops, F.col("operator") == F.col("_op_text"), "left")
     rows = rows.join(units, F.col("unit") == F.col("_unit_code"), "left")
     rows = rows.join(quals, F.col("value_as_concept_id") == F.col("_qual_name"), "left")
-    rows = attach_visit(rows, visits, "patid", "eventdate", "inner")
+    rows = _on_visit_days(rows, visits)
     return rows.select(*stem_row(
         domain_id=F.coalesce(F.col("_domain"), F.lit(settings.DOMAIN_DEFAULT)),
         person_id=F.col("patid"), visit_occurrence_id=F.col("visit_occurrence_id"),
@@ -182,10 +191,19 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     return out
 
 
-def stem(feeds: list[DataFrame]) -> DataFrame:
-    """Distinct union of the feeds on all 21 columns, with dense ids in person order."""
-    rows = union_feeds([f.select(*STEM_COLUMNS) for f in feeds]).distinct()
-    return assign_ids(rows, "person_id", ["start_date", "domain_id", "concept_id"], id_col="id")
+def stem(feeds: list[DataFrame], visits: DataFrame | None = None) -> DataFrame:
+    """Distinct union of the feeds on all 21 columns, with dense ids in person order.
+
+    With ``visits``, the feeds were built without them: the united rows are joined
+    to the visits once (rows off visit days drop), instead of once per feed.
+    """
+    rows = union_feeds([f.select(*STEM_COLUMNS) for f in feeds])
+    if visits is not None:
+        keys = visits.select(F.col("person_id").alias("_vp"), F.col("visit_start_date").alias("_vd"),
+                             F.col("visit_occurrence_id").alias("_vid"))
+        rows = rows.join(keys, (F.col("person_id") == F.col("_vp")) & (F.col("start_date") == F.col("_vd")))
+        rows = rows.withColumn("visit_occurrence_id", F.col("_vid")).select(*STEM_COLUMNS)
+    return assign_ids(rows, "person_id", ["start_date", "domain_id", "concept_id"], id_col="id", distinct=True)
 
 
 def stem_with_entry_dates(feeds: list[DataFrame]) -> DataFrame:
