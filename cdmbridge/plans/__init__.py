@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement ``<name>.sql`` kept beside the plans.
 
     A statement may use another one as a subquery by writing ``{{other}}``.
@@ -18,10 +18,10 @@ def reference_sql(name: str) -> str:
     while "{{" in text:
         start = text.index("{{")
         end = text.index("}}", start)
-        text = text[:start] + "(" + reference_sql(text[start + 2:end].strip()) + ")" + text[end + 2:]
+        text = text[:start] + "(" + sql_statement(text[start + 2:end].strip()) + ")" + text[end + 2:]
     return text
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all SQL statements kept beside the plans."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 
 from cdmbridge import jobs
-from cdmbridge.plans import reference_sql, reference_sql_names
+from cdmbridge.plans import sql_statement, sql_statement_names
 from compare import assert_same
 
-CHECKED = [n for n in reference_sql_names() if hasattr(jobs, n)]
+CHECKED = [n for n in sql_statement_names() if hasattr(jobs, n)]
 
 
 def test_every_statement_has_a_job_or_is_a_part():
@@ -18,9 +18,9 @@ def test_every_statement_has_a_job_or_is_a_part():
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_small_extract(spark, small_dir, name):
-    assert_same(getattr(jobs, name)(spark, small_dir), small_dir, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, small_dir), small_dir, sql_statement(name))
 
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_odd_extract(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, sql_statement(name))
