@@ -109,19 +109,16 @@ class Conversion:
         return people.observation_period(self.src.patient, self.src.practice)
 
     @cached_property
-    def _visits(self) -> tuple[DataFrame, DataFrame]:
-        details = visits.visit_detail_base(
-            visits.detail_rows(visits.event_days(self.src.clinical, self.src.therapy), self.src.consultation))
-        occurrences = visits.visit_occurrence(visits.visit_days(details))
-        return visits.visit_detail(details, occurrences), occurrences
+    def _detail_tuples(self) -> DataFrame:
+        return visits.detail_rows(visits.event_days(self.src.clinical, self.src.therapy), self.src.consultation)
 
     @cached_property
     def visit_occurrence(self) -> DataFrame:
-        return self._visits[1]
+        return visits.visit_occurrence(visits.visit_days(visits.detail_values(self._detail_tuples)))
 
     @cached_property
     def visit_detail(self) -> DataFrame:
-        return self._visits[0]
+        return visits.visit_detail(visits.visit_detail_base(self._detail_tuples), self.visit_occurrence)
 
     # -- decoded records --------------------------------------------------------
     @cached_property

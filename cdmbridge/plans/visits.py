@@ -36,6 +36,16 @@ def detail_rows(days: DataFrame, consultation: DataFrame) -> DataFrame:
     return days.join(types, "consid").select("patid", "eventdate", "consid", "staffid", "constype").distinct()
 
 
+def detail_values(tuples: DataFrame) -> DataFrame:
+    """The visit-detail columns that the day's visit takes its maxima from, without
+    ids: a visit does not wait for the details to be numbered."""
+    return tuples.select(
+        F.col("patid").alias("person_id"), F.col("eventdate").alias("visit_detail_start_date"),
+        F.col("staffid").alias("provider_id"), practice_of("patid").alias("care_site_id"),
+        as_text("constype").alias("visit_detail_source_value"),
+    )
+
+
 def visit_detail_base(tuples: DataFrame) -> DataFrame:
     """Visit details with dense ids and the link to the person's previous detail."""
     rows = tuples.select(
@@ -119,8 +129,9 @@ def visit_detail(details: DataFrame, visits: DataFrame) -> DataFrame:
 
 def build_visits(clinical: DataFrame, therapy: DataFrame, consultation: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(visit_detail, visit_occurrence) from the clinical and therapy feeds."""
-    details = visit_detail_base(detail_rows(event_days(clinical, therapy), consultation))
-    visits = visit_occurrence(visit_days(details))
+    tuples = detail_rows(event_days(clinical, therapy), consultation)
+    details = visit_detail_base(tuples)
+    visits = visit_occurrence(visit_days(detail_values(tuples)))
     return visit_detail(details, visits), visits
 
 
