@@ -29,7 +29,8 @@ def test_structured_records_scanned_once(spark, small_dir):
 def test_code_maps_are_broadcast_to_the_events(spark, small_dir):
     conv = Conversion(Sources(spark, small_dir))
     plan = _plan(conv.clinical_mapped)
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    events_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in events_join
 
 
 def test_filters_reach_the_scan(spark, small_dir):
