@@ -4,11 +4,15 @@ Every run of several consecutive sentences is hashed: from each sentence on, as
 up at least two sentences and twenty words.  Runs with equal hashes are joined over the whole
 corpus.  The first one, by document id and place, stays; every sentence that another one covers
 is removed.
+
+A sentence of over thirty words, such as a text without punctuation, counts as several.  It is
+cut after words chosen by their hash, so equal passages are cut at equal places.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +27,25 @@ from cdmbridge.llm.storage import stored
 
 SENTENCES = 2
 WORDS = 20
+LONG = 30  # words
+_PART = 8  # words on average
+_WORD = re.compile(r"\S+\s*")
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)|[.!?]+|\n|$)\s*")
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
     """Start and end of each sentence, blanks after it included; they cover the text."""
-    return [m.span() for m in _SENTENCE.finditer(text) if m.end() > m.start()]
+    spans = (m.span() for m in _SENTENCE.finditer(text) if m.end() > m.start())
+    return [part for start, end in spans for part in (_parts(text, start, end) if end - start > 2 * LONG else [(start, end)])]
+
+
+def _parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """A sentence whole, or the parts of a long one."""
+    words = [*_WORD.finditer(text, start, end)]
+    if len(words) <= LONG:
+        return [(start, end)]
+    edges = [start, *[w.end() for w in words[:-1] if zlib.crc32(w[0].strip().lower().encode("utf-8", "surrogatepass")) % _PART == 0], end]
+    return [*zip(edges, edges[1:], strict=False)]
 
 
 def runs(text: str, least_sentences: int = SENTENCES, least_words: int = WORDS) -> Iterator[tuple[int, int, int]]:

@@ -16,7 +16,7 @@ def sentence(n: int = 12) -> str:
 
 
 def test_sentences_cover_the_text():
-    for text in ("", "a", "One. Two!  Three\nfour.five 1.5 end", "\n\n.\n", "no end"):
+    for text in ("", "a", "One. Two!  Three\nfour.five 1.5 end", "\n\n.\n", "no end", sentence(200)):
         spans = repeats.sentences(text)
         assert "".join(text[a:b] for a, b in spans) == text
 
@@ -33,6 +33,14 @@ def test_only_the_first_of_a_repeated_passage_stays(spark):
     assert {i: t.split() for i, t in left.items()} == {2: f"{own[2]} {own[3]}".split(), 3: own[4].split(), 7: []}
 
 
+def test_passages_without_punctuation(spark):
+    passage, other = sentence(60)[:-1].lower(), [sentence(40)[:-1].lower() for _ in range(4)]
+    texts = {1: f"{other[0]} {passage} {other[1]}", 2: f"{other[2]} {passage} {other[3]}"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id int, text string")
+    left = set(repeats.cut(texts[2], [(r.start, r.end) for r in repeats.repeated_runs(docs).collect()]).split())
+    assert left >= {*other[2].split(), *other[3].split()} and len(left & {*passage.split()}) < 40
+
+
 def test_every_run_against_plain_comparison(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").filter("doc_id is not null").dropDuplicates(["doc_id"]).cache()
     seen, want = set(), set()
