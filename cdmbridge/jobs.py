@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
-from cdmbridge.plans import eras, incremental, people, publish, quality, slots, supply, visits, vocabulary
+from cdmbridge.plans import eras, incremental, labs, people, publish, quality, slots, supply, visits, vocabulary
+from cdmbridge.plans import stem as stem_plans
 from cdmbridge.plans.conversion import Conversion, entered_stem
 from cdmbridge.sources import Sources
 
@@ -16,30 +17,40 @@ def _conv(spark: SparkSession, folder: str) -> Conversion:
     return Conversion(Sources(spark, folder))
 
 
+def _written(conv: Conversion, name: str, df: DataFrame) -> DataFrame:
+    """The table written for this extract, replacing an earlier one, and read back."""
+    return publish.write_table(df, publish.release_folder(conv.spark, conv.src.folder, "tables"), name)
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    conv = _conv(spark, folder)
+    return _written(conv, name, conv.table(name))
+
+
 # -- people and places ------------------------------------------------------------
 def location(spark: SparkSession, folder: str) -> DataFrame:
     """One location per region code used by practices."""
-    return _conv(spark, folder).location()
+    return _table(spark, folder, "location")
 
 
 def care_site(spark: SparkSession, folder: str) -> DataFrame:
     """One care site per practice."""
-    return _conv(spark, folder).care_site()
+    return _table(spark, folder, "care_site")
 
 
 def person(spark: SparkSession, folder: str) -> DataFrame:
     """Research-quality patients."""
-    return _conv(spark, folder).person
+    return _table(spark, folder, "person")
 
 
 def death(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded deaths and transfers out for death."""
-    return _conv(spark, folder).death()
+    return _table(spark, folder, "death")
 
 
 def observation_period(spark: SparkSession, folder: str) -> DataFrame:
     """One observation period per patient with a known practice."""
-    return _conv(spark, folder).observation_period
+    return _table(spark, folder, "observation_period")
 
 
 def restrict_to_persons(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,35 +60,32 @@ def restrict_to_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider(spark: SparkSession, folder: str) -> DataFrame:
-    """Providers as far as the events show them: without a staff table, every staff id
-    of the consultations, clinical events and prescriptions, gender and role unknown.
-    Specialty comes from lookup type 76 when the lookup holds it, else stays unknown."""
+    """Staff with the text and specialty concept of their role."""
     conv = _conv(spark, folder)
-    staff = people.staff_from_events(conv.src.consultation, conv.src.clinical, conv.src.therapy)
-    roles = conv.src.lookup.filter(F.col("lookup_type_id") == 76).select(
-        F.col("code").alias("role"), F.col("text").alias("specialty_source_value"))
-    rows = staff.join(roles, "role", "left")
-    return rows.select(
-        F.col("staffid").alias("provider_id"), F.lit(None).cast("string").alias("provider_name"),
-        F.lit(None).cast("string").alias("npi"), F.lit(None).cast("string").alias("dea"),
-        F.lit(None).cast("int").alias("specialty_concept_id"),
-        (F.col("staffid") % 100000).cast("bigint").alias("care_site_id"),
-        F.lit(None).cast("int").alias("year_of_birth"), F.lit(0).alias("gender_concept_id"),
-        F.col("staffid").cast("string").alias("provider_source_value"), "specialty_source_value",
-        F.lit(0).alias("specialty_source_concept_id"), F.lit("0").alias("gender_source_value"),
-        F.lit(0).alias("gender_source_concept_id"),
-    )
+    roles = conv.src.code_list.filter(F.col("list") == "staff_role")
+    local = conv.src.source_to_concept_map.filter(
+        (F.col("source_vocabulary_id") == settings.VOCAB_LOCAL_ROLE) & F.col("invalid_reason").isNull())
+    return _written(conv, "provider", people.provider(conv.src.staff, roles, local))
 
 
 # -- vocabulary ---------------------------------------------------------------------
 def source_to_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every concept mapped to itself."""
-    return _conv(spark, folder).source_to_source
+    return _table(spark, folder, "source_to_source")
 
 
 def source_to_standard(spark: SparkSession, folder: str) -> DataFrame:
     """Valid 'maps to' edges between valid concepts."""
-    return _conv(spark, folder).source_to_standard
+    return _table(spark, folder, "source_to_standard")
+
+
+def local_code_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Both code maps with the site's own code map included, told apart by ``map_name``."""
+    conv = _conv(spark, folder)
+    own = vocabulary.source_to_source(conv.src.concept, conv.src.source_to_concept_map)
+    maps = [_written(conv, f"local_{name}", df).select(F.lit(name).alias("map_name"), "*")
+            for name, df in (("source_to_source", own), ("source_to_standard", conv.local_to_standard))]
+    return maps[0].unionByName(maps[1])
 
 
 def map_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,12 +128,12 @@ def rollup_to_ingredient(spark: SparkSession, folder: str) -> DataFrame:
 # -- visits ---------------------------------------------------------------------------
 def visit_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Visit details linked to the previous detail and to the day's visit."""
-    return _conv(spark, folder).visit_detail
+    return _table(spark, folder, "visit_detail")
 
 
 def visit_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     """One visit per person and day."""
-    return _conv(spark, folder).visit_occurrence
+    return _table(spark, folder, "visit_occurrence")
 
 
 # -- structured records -----------------------------------------------------------
@@ -165,7 +173,7 @@ def decode_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def additional_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every structured record decoded into distinct labelled values."""
-    return _conv(spark, folder).additional_values
+    return _table(spark, folder, "additional_values")
 
 
 def map_qualifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,12 +219,61 @@ def merge_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return spans.select("patid", "prodcode", "span_start", "span_end", "interval_count")
 
 
+# -- laboratory results ------------------------------------------------------------
+def _lab_inputs(src: Sources) -> list[DataFrame]:
+    """Test records, their record types, and the dictionaries that decode them."""
+    types = src.code_list.filter(F.col("list") == "test_type").select(
+        F.col("code").alias("enttype"), F.col("name").alias("description"), "data_fields")
+    return [_other_events(src, "test"), types, src.medical, src.lookup]
+
+
+def _other_events(src: Sources, feed: str) -> DataFrame:
+    return src.other_event.filter(F.col("feed") == feed)
+
+
+def lab_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Laboratory records decoded into operator, value, unit, qualifier and range."""
+    return labs.lab_results(*_lab_inputs(Sources(spark, folder)))
+
+
+def decode_numeric_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Laboratory records with seven or eight fields."""
+    return labs.decode_numeric_labs(*_lab_inputs(Sources(spark, folder)))
+
+
+def decode_qualitative_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Laboratory records with four fields."""
+    return labs.decode_qualitative_labs(*_lab_inputs(Sources(spark, folder)))
+
+
+def stem_lab(spark: SparkSession, folder: str) -> DataFrame:
+    """Laboratory results on visit days as stem rows, with the concepts of the site's own
+    test codes."""
+    conv = _conv(spark, folder)
+    local = stem_plans.local_code_map(conv.local_to_standard, conv.src.concept, settings.VOCAB_LOCAL_TEST)
+    concepts = vocabulary.map_result_concepts(conv.src.lookup, conv.src.concept)
+    return stem_plans.stem_lab(labs.lab_results(*_lab_inputs(conv.src)), conv.visit_occurrence, local, concepts,
+                               conv.src.concept)
+
+
 # -- stem and routed tables ----------------------------------------------------------
 def stem_clinical(spark: SparkSession, folder: str) -> DataFrame:
     """Clinical events on visit days as stem rows."""
     return _conv(spark, folder).stem_clinical
 
 
+def stem_referral(spark: SparkSession, folder: str) -> DataFrame:
+    """Referrals on visit days as stem rows."""
+    conv = _conv(spark, folder)
+    return stem_plans.stem_referral(_other_events(conv.src, "referral"), conv.read_map, conv.visit_occurrence)
+
+
+def stem_immunisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Immunisations on visit days as stem rows."""
+    conv = _conv(spark, folder)
+    return stem_plans.stem_immunisation(_other_events(conv.src, "immunisation"), conv.read_map, conv.visit_occurrence)
+
+
 def stem_additional(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded additional values on visit days as stem rows."""
     return _conv(spark, folder).stem_additional
@@ -229,57 +286,54 @@ def stem_therapy(spark: SparkSession, folder: str) -> DataFrame:
 
 def stem(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct union of all event feeds with dense ids."""
-    return _conv(spark, folder).stem
+    return _table(spark, folder, "stem")
 
 
 def condition_occurrence(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("condition_occurrence")
+    return _table(spark, folder, "condition_occurrence")
 
 
 def device_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("device_exposure")
+    return _table(spark, folder, "device_exposure")
 
 
 def measurement(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("measurement")
+    return _table(spark, folder, "measurement")
 
 
 def drug_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("drug_exposure")
+    return _table(spark, folder, "drug_exposure")
 
 
 def procedure_occurrence(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("procedure_occurrence")
+    return _table(spark, folder, "procedure_occurrence")
 
 
 def observation(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("observation")
+    return _table(spark, folder, "observation")
 
 
 def specimen(spark: SparkSession, folder: str) -> DataFrame:
-    return _conv(spark, folder).routed("specimen")
+    return _table(spark, folder, "specimen")
 
 
 def condition_era(spark: SparkSession, folder: str) -> DataFrame:
     """Condition eras with a 30-day gap."""
-    return _conv(spark, folder).condition_era
+    return _table(spark, folder, "condition_era")
 
 
 def drug_era(spark: SparkSession, folder: str) -> DataFrame:
     """Drug eras per ingredient with a 30-day gap."""
-    return _conv(spark, folder).drug_era
+    return _table(spark, folder, "drug_era")
 
 
 # -- release record --------------------------------------------------------------------
 def cdm_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The release record.  Its vocabulary version is that of the vocabulary release
-    row (id 'None'); the extract carries no vocabulary table, so that row is derived
-    from the concept table, dated by its latest concept."""
+    """The release record, with the version of the whole vocabulary."""
     conv = _conv(spark, folder)
-    vocab = conv.src.concept.agg(F.max("valid_start_date").alias("_latest")).select(
-        F.lit("None").alias("vocabulary_id"),
-        F.concat(F.lit("concepts to "), F.date_format("_latest", "yyyy-MM-dd")).alias("vocabulary_version"))
-    return people.cdm_source(spark, vocab, conv.cfg.release, conv.cfg.run_date)
+    versions = conv.src.code_list.filter(F.col("list") == "vocabulary").select(
+        F.col("name").alias("vocabulary_id"), F.col("version").alias("vocabulary_version"))
+    return people.cdm_source(spark, versions, conv.cfg.release, conv.cfg.run_date)
 
 
 # -- checks and reports ------------------------------------------------------------------
@@ -308,7 +362,7 @@ def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_persons_per_concept(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct persons per condition concept."""
-    return quality.approx_persons_per_concept(_conv(spark, folder).routed("condition_occurrence"))
+    return quality.approx_persons_per_concept(_conv(spark, folder).events("condition_occurrence"))
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,16 +22,20 @@ from cdmbridge.sources import Sources
 class Conversion:
     """All tables of one release of ``sources``.
 
-    ``learned`` may hold prescription-length tables learned elsewhere (for example
-    over the whole extract when converting one chunk of people).
+    ``shared`` may be the conversion of the whole extract when ``sources`` holds some of its
+    people: what doesn't depend on people (code maps, learned prescription lengths) is
+    taken from it.
     """
 
-    def __init__(self, sources: Sources, run: cfg.Settings | None = None,
-                 learned: tuple[DataFrame, DataFrame] | None = None):
+    SHARED = ("read_map", "gemscript_maps", "value_concepts", "local_enttype_map", "unit_concepts",
+              "ingredient_links", "learned_supply")
+
+    def __init__(self, sources: Sources, run: cfg.Settings | None = None, shared: Conversion | None = None):
         self.src = sources
         self.spark = sources.spark
         self.cfg = run or cfg.Settings()
-        self._learned = learned
+        if shared is not None:
+            self.__dict__.update({name: getattr(shared, name) for name in self.SHARED})
 
     # -- vocabulary -------------------------------------------------------------
     @cached_property
@@ -42,6 +46,12 @@ class Conversion:
     def source_to_standard(self) -> DataFrame:
         return vocabulary.source_to_standard(self.src.concept, self.src.concept_relationship)
 
+    @cached_property
+    def local_to_standard(self) -> DataFrame:
+        """The source-to-standard map with the site's own code map."""
+        return vocabulary.source_to_standard(self.src.concept, self.src.concept_relationship,
+                                             self.src.source_to_concept_map)
+
     def _small(self, df: DataFrame) -> DataFrame:
         return small_table(df, self.cfg.broadcast_rows)
 
@@ -85,8 +95,6 @@ class Conversion:
 
     @cached_property
     def learned_supply(self) -> tuple[DataFrame, DataFrame]:
-        if self._learned is not None:
-            return self._learned
         return (self._small(supply.daysupply_decodes(self.src.therapy)),
                 self._small(supply.daysupply_modes(self.src.therapy)))
 
@@ -112,9 +120,13 @@ class Conversion:
     def _detail_tuples(self) -> DataFrame:
         return visits.detail_rows(visits.event_days(self.src.clinical, self.src.therapy), self.src.consultation)
 
+    @cached_property
+    def visit_days(self) -> DataFrame:
+        return visits.visit_days(visits.detail_values(self._detail_tuples))
+
     @cached_property
     def visit_occurrence(self) -> DataFrame:
-        return visits.visit_occurrence(visits.visit_days(visits.detail_values(self._detail_tuples)))
+        return visits.visit_occurrence(self.visit_days)
 
     @cached_property
     def visit_detail(self) -> DataFrame:
@@ -154,12 +166,19 @@ class Conversion:
     @cached_property
     def stem(self) -> DataFrame:
         """The feeds are built without visits and joined to them once, united."""
-        feeds = [
+        return stem.stem(self._feeds(), self.visit_occurrence)
+
+    def _feeds(self) -> list[DataFrame]:
+        return [
             stem.stem_clinical(self.src.clinical, self.read_map, None),
             stem.stem_additional(self.resolved_values, None, self.local_enttype_map, self.unit_concepts),
             stem.stem_therapy(self.therapy_mapped, None),
         ]
-        return stem.stem(feeds, self.visit_occurrence)
+
+    def events(self, table: str) -> DataFrame:
+        """The rows of an event table without ids, repeats included.  Only the feeds' rows
+        of its domains are joined to the visit days."""
+        return domains.ROUTES[table](stem.stem_rows(self._feeds(), self.visit_days))
 
     def routed(self, table: str) -> DataFrame:
         return domains.ROUTES[table](self.stem)
@@ -167,7 +186,7 @@ class Conversion:
     # -- eras -------------------------------------------------------------------
     @cached_property
     def condition_era(self) -> DataFrame:
-        return eras.condition_era(self.routed("condition_occurrence"))
+        return eras.condition_era(self.events("condition_occurrence"))
 
     @cached_property
     def rolled_drugs(self) -> DataFrame:
@@ -175,7 +194,7 @@ class Conversion:
 
     @cached_property
     def drug_era(self) -> DataFrame:
-        return eras.drug_era(self.rolled_drugs)
+        return eras.drug_era(vocabulary.rollup_to_ingredient(self.events("drug_exposure"), self.ingredient_links))
 
     # -- small tables -------------------------------------------------------------
     def location(self) -> DataFrame:

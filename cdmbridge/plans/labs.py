@@ -31,8 +31,8 @@ GESTATION_TYPE = 284
 
 
 def _lookup(lookup: DataFrame, type_id: int, name: str) -> DataFrame:
-    return F.broadcast(lookup.filter(F.col("lookup_type_id") == type_id).select(
-        F.col("code").cast("string").alias(f"_{name}_code"), F.col("text").alias(f"_{name}_text")))
+    return lookup.filter(F.col("lookup_type_id") == type_id).select(
+        F.col("code").cast("string").alias(f"_{name}_code"), F.col("text").alias(f"_{name}_text"))
 
 
 def _shown(code: Column, text: Column) -> Column:
@@ -42,10 +42,10 @@ def _shown(code: Column, text: Column) -> Column:
 def decode_labs(test: DataFrame, entity: DataFrame, medical: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every decodable test record of either layout, in the 17-column lab layout,
     with ``layout`` ('numeric' or 'qualitative')."""
-    layouts = F.broadcast(entity.filter(F.col("data_fields").isin(*NUMERIC_FIELDS, *QUALITATIVE_FIELDS)).select(
-        "enttype", F.col("description").alias("enttype_desc"), "data_fields"))
+    layouts = entity.filter(F.col("data_fields").isin(*NUMERIC_FIELDS, *QUALITATIVE_FIELDS)).select(
+        "enttype", F.col("description").alias("enttype_desc"), "data_fields")
     reads = medical.select("medcode", "read_code", F.col("desc").alias("read_description"))
-    rows = test.join(layouts, "enttype").join(reads, "medcode")
+    rows = test.drop("data_fields").join(layouts, "enttype").join(reads, "medcode")
     numeric = F.col("data_fields").isin(*NUMERIC_FIELDS)
     rows = rows.select(
         "*", F.when(numeric, F.col("data1")).alias("_op_key"), F.when(numeric, F.col("data3")).alias("_unit_key"),

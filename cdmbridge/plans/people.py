@@ -116,20 +116,19 @@ def restrict_to_persons(df: DataFrame, persons: DataFrame, person_col: str = "pa
     return df.join(keep, person_col, "left_semi")
 
 
-def provider(staff: DataFrame, lookup: DataFrame, specialty_map: DataFrame) -> DataFrame:
-    """Providers from staff: specialty text from lookup type 76 by ``role`` and the
-    specialty concept from a local map by that text; staff without both drop.
+def provider(staff: DataFrame, roles: DataFrame, specialty_map: DataFrame) -> DataFrame:
+    """One provider per staff row, with the text of its role (``roles``: code, name) and
+    the specialty concept of a local code map (source_code, target_concept_id).
 
-    ``specialty_map`` has columns ``source_code`` and ``target_concept_id``.
+    Unknown roles leave both NULL.  Of several texts or concepts for a role, the first in
+    order is taken, so no provider is repeated.
     """
-    roles = lookup.filter(F.col("lookup_type_id") == 76).select(
-        F.col("code").alias("role"), F.col("text").alias("specialty_source_value"))
-    spec = specialty_map.select(
-        F.col("source_code").alias("specialty_source_value"),
-        F.col("target_concept_id").alias("specialty_concept_id"))
+    texts = roles.groupBy(F.col("code").alias("role")).agg(F.min("name").alias("specialty_source_value"))
+    concepts = specialty_map.groupBy(F.col("source_code").alias("_role")).agg(
+        F.min("target_concept_id").alias("specialty_concept_id"))
     gender = (F.when(F.col("gender") == 1, settings.GENDER_MALE)
               .when(F.col("gender") == 2, settings.GENDER_FEMALE).otherwise(0))
-    joined = staff.join(roles, "role").join(spec, "specialty_source_value")
+    joined = staff.join(texts, "role", "left").join(concepts, as_text("role") == F.col("_role"), "left")
     return joined.select(
         F.col("staffid").alias("provider_id"), null("string").alias("provider_name"),
         null("string").alias("npi"), null("string").alias("dea"),
@@ -142,16 +141,6 @@ def provider(staff: DataFrame, lookup: DataFrame, specialty_map: DataFrame) -> D
     )
 
 
-def staff_from_events(*events: DataFrame) -> DataFrame:
-    """The staff dimension as far as the event feeds show it: every distinct staff id,
-    with gender and role unknown."""
-    ids = None
-    for ev in events:
-        part = ev.select("staffid").filter(F.col("staffid").isNotNull())
-        ids = part if ids is None else ids.unionByName(part)
-    return ids.distinct().select("staffid", null("int").alias("gender"), null("int").alias("role"))
-
-
 def cdm_source(spark: SparkSession, vocabulary: DataFrame, texts: settings.ReleaseTexts,
                run_date: dt.date) -> DataFrame:
     """The release record; the vocabulary version is that of vocabulary id 'None'.

@@ -5,7 +5,7 @@
 * The eras are built from the event tables read back from the release, which cuts
   the lineage of the whole conversion.
 * A ledger (``_ledger``, a small Parquet table that is only ever appended to)
-  records each finished table with the run it belongs to.  A run is complete once
+  records the start of each run, before any table is touched, and each finished table.  A run is complete once
   its ``_release`` row is there, and that row is written last.  A restarted run
   skips the tables its ledger already holds and rewrites the others with
   ``mode("overwrite")``, so a table stopped half-way is replaced, never appended to.
@@ -15,7 +15,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 
 from cdmbridge.plans import domains, eras, vocabulary
 from cdmbridge.plans.conversion import Conversion
+from cdmbridge.plans.stem import STEM_COLUMNS, stem_row
 
+START_MARK = "_start"
 RELEASE_MARK = "_release"
 LEDGER = "_ledger"
 STEM_FOLDER = "_stem"
@@ -90,23 +94,26 @@ class Release:
             self.run_id, self.done = open_run(self.spark, self.out)
         else:
             self.run_id, self.done = uuid.uuid4().hex, set()
+        if not self.done:
+            _note(self.spark, self.out, self.run_id, START_MARK)
+            self.done.add(START_MARK)
         self.tables = tables or RELEASE_TABLES
         self.id_stride = id_stride
         self.id_offset = id_offset
-        self._schemas: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def _write(self, name: str, df: DataFrame, partition_by: str | None = None, spread: bool = True) -> None:
+    def _write(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None,
+               spread: bool = True) -> None:
+        """Build and write a table, unless this run has finished it."""
         if name in self.done:
             return
+        df = build()
         writer = (self._ids(df) if spread else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        if partition_by:
-            self._schemas[name] = df.select(*[c for c in df.columns if c != partition_by], partition_by).schema
         _note(self.spark, self.out, self.run_id, name)
         self.done.add(name)
 
@@ -122,12 +129,11 @@ class Release:
 
     def _read(self, name: str) -> DataFrame:
         """A written table.  A partitioned table with no rows has no files to take a
-        schema from, so the schema it was written with is given."""
-        schema = self._schemas.get(name)
-        if schema is None and name == STEM_FOLDER:
-            schema = self.conv.stem.select(
-                *[c for c in self.conv.stem.columns if c != "domain_id"], "domain_id").schema
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        schema from, so the stem's schema is given."""
+        reader = self.spark.read
+        if name == STEM_FOLDER:
+            rest = [c for c in STEM_COLUMNS if c != "domain_id"]
+            reader = reader.schema(self.spark.range(0).select("id", *stem_row()).select("id", *rest, "domain_id").schema)
         return reader.parquet(self.path(name))
 
     def run_tables_only(self) -> None:
@@ -141,7 +147,7 @@ class Release:
         }
         for name in DIMENSIONS + ["cohort_definition"]:
             if name in self.tables:
-                self._write(name, builders[name]())
+                self._write(name, builders[name])
         routed = [t for t in EVENT_TABLES if t in self.tables]
         eras_wanted = [t for t in ERA_TABLES if t in self.tables]
         if any(t not in self.done for t in routed + eras_wanted):
@@ -149,15 +155,15 @@ class Release:
                 {"drug_exposure"} if "drug_era" in eras_wanted else set())
             if any(t not in self.done for t in needed):
                 # The stem is written once, with its ids as built; each table spreads them.
-                self._write(STEM_FOLDER, conv.stem, partition_by="domain_id", spread=False)
+                self._write(STEM_FOLDER, lambda: conv.stem, partition_by="domain_id", spread=False)
             for name in EVENT_TABLES:
                 if name in needed:
-                    self._write(name, domains.ROUTES[name](self._read(STEM_FOLDER)))
+                    self._write(name, lambda name=name: domains.ROUTES[name](self._read(STEM_FOLDER)))
         if "condition_era" in eras_wanted:
-            self._write("condition_era", eras.condition_era(self._read("condition_occurrence")))
+            self._write("condition_era", lambda: eras.condition_era(self._read("condition_occurrence")))
         if "drug_era" in eras_wanted:
-            rolled = vocabulary.rollup_to_ingredient(self._read("drug_exposure"), conv.ingredient_links)
-            self._write("drug_era", eras.drug_era(rolled))
+            self._write("drug_era", lambda: eras.drug_era(
+                vocabulary.rollup_to_ingredient(self._read("drug_exposure"), conv.ingredient_links)))
 
     def run(self) -> None:
         """Write the tables not yet finished, then the release mark."""
@@ -199,21 +205,21 @@ def resume_publish(conv: Conversion, out: str) -> DataFrame:
     return row_counts(conv.spark, out)
 
 
-def publish_by_chunks(conv: Conversion, out: str, chunks: int) -> DataFrame:
+def publish_by_chunks(conv: Conversion, out: str, chunks: int, resume: bool = False) -> DataFrame:
     """Convert the people of each chunk (``patid % chunks``) on their own into one
     release: each event table holds one folder per chunk, ids are spread to
     ``id * chunks + chunk`` so they stay unique, and the tables that do not depend
-    on people are written once.  Prescription lengths are learned once over the
-    whole extract, as a single conversion learns them."""
+    on people are written once.  Code maps and prescription lengths are made once over the
+    whole extract, and every chunk sees all consultations, as an event may name one of
+    another person.  ``resume`` continues an unfinished run over the same extract."""
     out = out.rstrip("/")
-    learned = conv.learned_supply
     people_tables = [t for t in RELEASE_TABLES if t not in SHARED_TABLES]
     for chunk in range(chunks):
-        sources = conv.src.filtered(lambda _name, c=chunk: F.col("patid") % chunks == c)
-        part = Conversion(sources, conv.cfg, learned=learned)
-        Release(part, f"{out}/chunk={chunk}", resume=True, tables=people_tables,
+        sources = conv.src.filtered(lambda _name, c=chunk: F.col("patid") % chunks == c, whole=("consultation",))
+        part = Conversion(sources, conv.cfg, shared=conv)
+        Release(part, f"{out}/chunk={chunk}", resume=resume, tables=people_tables,
                 id_stride=chunks, id_offset=chunk).run()
-    Release(conv, f"{out}/shared", resume=True, tables=list(SHARED_TABLES)).run()
+    Release(conv, f"{out}/shared", resume=resume, tables=list(SHARED_TABLES)).run()
     spark = conv.spark
     parts = []
     for t in RELEASE_TABLES:
@@ -234,7 +240,13 @@ def release_folder(spark: SparkSession, source_folder: str, name: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    tag = "".join(ch if ch.isalnum() else "_" for ch in source_folder.rstrip("/"))[-80:]
+    tag = hashlib.sha256(source_folder.rstrip("/").encode()).hexdigest()[:32]
     return f"{root.rstrip('/')}/releases/{name}/{tag}"
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write one table into ``folder``, replacing an earlier one, and return it as read back."""
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+

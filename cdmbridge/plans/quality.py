@@ -153,12 +153,13 @@ def mapping_coverage(src, s2std: DataFrame) -> DataFrame:
     return _union(parts)
 
 
-def approx_persons_per_concept(condition_occurrence: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Distinct persons per condition concept, estimated with HyperLogLog++ sketches
-    that merge map-side, so a concept held by most persons costs no more than others."""
+def approx_persons_per_concept(condition_occurrence: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Distinct persons per condition concept, estimated with HyperLogLog sketches that
+    merge map-side, so a concept held by most persons costs no more than others.  Small
+    counts are all but exact; at 2**14 entries the standard error is 0.7 %."""
     return condition_occurrence.filter(F.col("condition_concept_id").isNotNull()).groupBy(
         "condition_concept_id").agg(
-        F.approx_count_distinct("person_id", relative_error).cast("double").alias("approx_person_count"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", F.lit(lg_size))).cast("double").alias("approx_person_count"))
 
 
 def approx_value_quantiles(measurement: DataFrame, accuracy: int = 10_000) -> DataFrame:

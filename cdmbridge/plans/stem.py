@@ -191,6 +191,15 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     return out
 
 
+def stem_rows(feeds: list[DataFrame], days: DataFrame) -> DataFrame:
+    """The feeds (built without visits) united, on visit ``days`` only, repeats included
+    and with neither stem nor visit ids: all that counts and spans need."""
+    rows = union_feeds([f.select(*STEM_COLUMNS) for f in feeds])
+    keys = days.select(F.col("person_id").alias("_vp"), F.col("visit_start_date").alias("_vd"))
+    rows = rows.join(keys, (F.col("person_id") == F.col("_vp")) & (F.col("start_date") == F.col("_vd")), "left_semi")
+    return rows.withColumn("id", F.lit(None).cast("bigint"))
+
+
 def stem(feeds: list[DataFrame], visits: DataFrame | None = None) -> DataFrame:
     """Distinct union of the feeds on all 21 columns, with dense ids in person order.
 

@@ -50,13 +50,13 @@ def _target_side(concept: DataFrame) -> DataFrame:
 
 
 def _local_rows(local_map: DataFrame, concept: DataFrame, valid_only: bool) -> DataFrame:
-    """Rows of a local ``source_to_concept_map``, both ends described from ``concept``.
+    """Valid rows of a local ``source_to_concept_map``, both ends described from
+    ``concept`` (with ``valid_only``, from its valid rows).
 
     The source class comes from the target concept, as the local map has none.
     """
-    lm = local_map
+    lm = local_map.filter(F.col("invalid_reason").isNull())
     if valid_only:
-        lm = lm.filter(F.col("invalid_reason").isNull())
         concept = concept.filter(F.col("invalid_reason").isNull())
     src = concept.select(
         F.col("concept_id").alias("_sid"), F.col("domain_id").alias("source_domain_id"),
@@ -101,7 +101,7 @@ def source_to_source(concept: DataFrame, local_map: DataFrame | None = None) ->
         F.col("standard_concept").alias("target_standard_concept"),
     )
     if local_map is not None:
-        own = own.unionByName(_local_rows(local_map, concept, valid_only=True))
+        own = own.unionByName(_local_rows(local_map, concept, valid_only=False))
     return own.distinct()
 
 

@@ -63,6 +63,7 @@ VOCAB_READ = "Read"
 VOCAB_GEMSCRIPT = ("Gemscript", "gemscript")
 VOCAB_LOCAL_ENTTYPE = "LOCAL_ADD_ENTTYPE"
 VOCAB_LOCAL_TEST = "LOCAL_TEST_ENTTYPE"
+VOCAB_LOCAL_ROLE = "LOCAL_ROLE"
 VOCAB_UCUM = "UCUM"
 DOMAIN_OPERATOR = "Meas Value Operator"
 DOMAIN_VALUE = "Meas Value"

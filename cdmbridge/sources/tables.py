@@ -72,10 +72,22 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         "concept_id_1 int, concept_id_2 int, relationship_id string, valid_start_date date, "
         "valid_end_date date, invalid_reason string"
     ),
+    "staff": _schema("staffid bigint, gender int, role int"),
+    "other_event": _schema(
+        "feed string, patid bigint, eventdate date, sysdate date, constype int, consid bigint, medcode int, "
+        "staffid bigint, episode int, enttype int, adid bigint, reftype int, "
+        + ", ".join(f"data{i} string" for i in range(1, 9))
+    ),
+    "code_list": _schema("list string, code int, name string, data_fields int, version string"),
+    "source_to_concept_map": _schema(
+        "source_code string, source_concept_id int, source_vocabulary_id string, "
+        "source_code_description string, target_concept_id int, target_vocabulary_id string, "
+        "valid_start_date date, valid_end_date date, invalid_reason string"
+    ),
 }
 
 # Tables whose rows belong to one patient; a cohort or chunk restricts these.
-PATIENT_KEYED = ("patient", "consultation", "clinical", "therapy", "additional")
+PATIENT_KEYED = ("patient", "consultation", "clinical", "therapy", "additional", "other_event")
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,9 +125,10 @@ class Sources:
             overrides[name] = self[name].join(keep, "patid", "left_semi")
         return Sources(self.spark, self.folder, overrides)
 
-    def filtered(self, condition_by_table) -> "Sources":
-        """The same extract with a row filter applied to each patient-keyed table."""
+    def filtered(self, condition_by_table, whole: tuple[str, ...] = ()) -> "Sources":
+        """The same extract with a row filter applied to each patient-keyed table but
+        those in ``whole``."""
         overrides = dict(self._tables)
-        for name in PATIENT_KEYED:
+        for name in set(PATIENT_KEYED) - set(whole):
             overrides[name] = self[name].filter(condition_by_table(name))
         return Sources(self.spark, self.folder, overrides)

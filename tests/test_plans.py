@@ -36,4 +36,4 @@ def test_code_maps_are_broadcast_to_the_events(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     conv = Conversion(Sources(spark, small_dir))
     plan = conv.person._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(accept)" in plan or "PushedFilters: [" in plan
+    assert "PushedFilters: [IsNotNull(accept)" in plan
