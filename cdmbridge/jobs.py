@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
-from cdmbridge.plans import eras, incremental, labs, people, publish, quality, slots, supply, visits, vocabulary
+from cdmbridge.plans import eras, incremental, labs, people, publish, quality, slots, studies, supply, visits, vocabulary
 from cdmbridge.plans import stem as stem_plans
 from cdmbridge.plans.conversion import Conversion, entered_stem
 from cdmbridge.sources import Sources
@@ -246,6 +246,13 @@ def decode_qualitative_labs(spark: SparkSession, folder: str) -> DataFrame:
     return labs.decode_qualitative_labs(*_lab_inputs(Sources(spark, folder)))
 
 
+def lab_range_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Laboratory results flagged as below, within or above their normal range."""
+    conv = _conv(spark, folder)
+    return labs.range_flags(labs.decode_labs(*_lab_inputs(conv.src)),
+                            vocabulary.standard_targets(conv.local_to_standard, settings.VOCAB_LOCAL_TEST))
+
+
 def stem_lab(spark: SparkSession, folder: str) -> DataFrame:
     """Laboratory results on visit days as stem rows, with the concepts of the site's own
     test codes."""
@@ -370,6 +377,21 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_value_quantiles(_conv(spark, folder).routed("measurement"))
 
 
+# -- studies -------------------------------------------------------------------------------
+def incidence_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each condition newly occurs, per calendar year and gender."""
+    conv = _conv(spark, folder)
+    followed = studies.follow_up(conv.person, conv.src.patient, conv.src.practice)
+    return studies.incidence_by_year(conv.person, followed, conv.events("condition_occurrence"))
+
+
+def sequence_symmetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether conditions first appear after or before the first use of each drug ingredient."""
+    conv = _conv(spark, folder)
+    rolled = vocabulary.rollup_to_ingredient(conv.events("drug_exposure"), conv.ingredient_links)
+    return studies.sequence_symmetry(rolled, conv.events("condition_occurrence"))
+
+
 # -- releases ------------------------------------------------------------------------------
 def publish_cdm(spark: SparkSession, folder: str) -> DataFrame:
     """Write every release table (into a folder under ``spark.checkpoint.dir`` named for

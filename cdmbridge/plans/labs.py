@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
+from cdmbridge.functions import parse_decimal
 
 LAB_COLUMNS = [
     "patid", "eventdate", "consid", "staffid", "read_code", "medcode", "read_description", "map_value",
@@ -84,6 +85,24 @@ def decode_qualitative_labs(test: DataFrame, entity: DataFrame, medical: DataFra
     return decode_labs(test, entity, medical, lookup).filter(F.col("layout") == "qualitative").select(*LAB_COLUMNS)
 
 
+def range_flags(decoded: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct results of :func:`decode_labs` as numbers, each with the standard concept
+    of its test and whether its value is below, within or above the normal range.
+
+    ``targets`` holds the standard targets of the test codes (source_code,
+    target_concept_id); a test with two gives two rows, one without has no concept.
+    """
+    value, low, high = F.col("value"), F.col("range_low"), F.col("range_high")
+    flag = (F.when(value < low, "low").when(value > high, "high")
+            .when(value.isNotNull() & low.isNotNull() & high.isNotNull(), "normal"))
+    concepts = targets.select(F.col("source_code").alias("map_value"), F.col("target_concept_id").alias("concept_id")).distinct()
+    return decoded.join(concepts, "map_value", "left").select(
+        "patid", "eventdate", "consid", "staffid", "enttype", "read_code", "concept_id", "operator",
+        parse_decimal("value_as_number").alias("value"), "unit", F.col("value_as_concept_id").alias("qualifier"),
+        parse_decimal("range_low").alias("range_low"), parse_decimal("range_high").alias("range_high"),
+    ).distinct().withColumn("flag", flag)
+
+
 def lab_results(test: DataFrame, entity: DataFrame, medical: DataFrame, lookup: DataFrame) -> DataFrame:
     """The distinct decoded results of both layouts.  ``value_as_concept_id`` holds
     the qualifier text; it is resolved to a concept when results enter the stem."""
