@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cdmbridge.llm.counts import SPLIT, byte_letters
+
 START, END = "<|im_start|>", "<|im_end|>"
 CONTROLS = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _BARE = re.compile("|".join(rf"{re.escape(c[0])}\\*{re.escape(c[1:])}" for c in CONTROLS))
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}\\+{re.escape(c[1:])}" for c in CONTROLS))
 FORMATTED = "conv_id bigint, ids array<int>, loss array<boolean>"
+_REMEMBERED = 400_000  # words per process
 READ = ("conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
 
 
@@ -49,37 +52,57 @@ def _role(header: str) -> str:
     return unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], header))
 
 
+class ByteTokenizer:
+    """A byte-level tokenizer file, and the two reserved ids beyond its vocabulary.
+
+    Such a tokenizer encodes every word (of SPLIT) by itself, so the ids of a word are
+    remembered; and each of its ids stands for fixed bytes, so decoding joins those.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        letters = byte_letters()
+        vocabulary = self.tokenizer.get_vocab()
+        self.start = max(vocabulary.values()) + 1
+        self.end = self.start + 1
+        self.bytes = [b""] * self.start
+        for token, i in vocabulary.items():
+            self.bytes[i] = bytes(letters[c] for c in token)
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, 4 bytes each."""
+        words = SPLIT.findall(text)
+        if len(self.words) > _REMEMBERED:
+            self.words.clear()
+        if new := [w for w in {*words} if w not in self.words]:
+            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                self.words[word] = np.array(coded.ids, "<i4").tobytes()
+        return b"".join(map(self.words.__getitem__, words))
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8")
+
+
 @cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
-
-
-def marks(tokenizer: Tokenizer) -> tuple[int, int]:
-    """The reserved ids of START and END."""
-    size = tokenizer.get_vocab_size()
-    return size, size + 1
-
-
-def assemble(conversations: list[list[tuple[str, str]]], tokenizer: Tokenizer) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Ids and loss mask of each conversation, a list of (role, text)."""
-    start, end = marks(tokenizer)
-    parts = [p for turns in conversations for role, text in turns for p in (_header(role), escape(text))]
-    encoded = iter(e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False))
-    line = tokenizer.encode("\n", add_special_tokens=False).ids
-    out = []
-    for turns in conversations:
-        segments, steps = [], []
-        for role, _ in turns:
-            segments += [[start], next(encoded), next(encoded), [end], line]
-            steps += [0, 0, 1, -1, 0] if role == "assistant" else [0] * 5
-        sizes = np.array([len(s) for s in segments], np.int64)
-        change = np.zeros(sizes.sum() + 1, np.int64)
-        np.add.at(change, np.cumsum(sizes) - sizes, steps)
-        out.append((np.fromiter(chain(*segments), np.int32, sizes.sum()), np.cumsum(change)[:-1] > 0))
-    return out
+def _tokenizer(path: str) -> ByteTokenizer:
+    """One for each file and process."""
+    return ByteTokenizer(path)
+
+
+def assemble(turns: list[tuple[str, str]], tokenizer: ByteTokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and loss mask of a conversation, a list of (role, text)."""
+    start, end = (np.array(i, "<i4").tobytes() for i in (tokenizer.start, tokenizer.end))
+    line, segments, steps = tokenizer.encode("\n"), [], []
+    for role, text in turns:
+        segments += [start, tokenizer.encode(_header(role)), tokenizer.encode(escape(text)), end, line]
+        steps += [0, 0, 1, -1, 0] if role == "assistant" else [0] * 5
+    sizes = np.array([len(s) // 4 for s in segments], np.int64)
+    change = np.zeros(sizes.sum() + 1, np.int64)
+    np.add.at(change, np.cumsum(sizes) - sizes, steps)
+    return np.frombuffer(b"".join(segments), "<i4"), np.cumsum(change)[:-1] > 0
 
 
 def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
@@ -93,7 +116,7 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
         own, held = _tokenizer(tokenizer), []
 
         def rows() -> pa.RecordBatch:
-            made = assemble([t for _, t in held], own)
+            made = [assemble(t, own) for _, t in held]
             return pa.RecordBatch.from_arrays([pa.array([c for c, _ in held], pa.int64()), pa.array([i for i, _ in made], pa.list_(pa.int32())),
                                                pa.array([m for _, m in made], pa.list_(pa.bool_()))], ["conv_id", "ids", "loss"])
 
@@ -110,11 +133,10 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     return filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(formatted, FORMATTED)
 
 
-def read_back(ids: np.ndarray, loss: np.ndarray, tokenizer: Tokenizer) -> tuple[list[tuple[str, str]], list[str], str]:
+def read_back(ids: np.ndarray, loss: np.ndarray, tokenizer: ByteTokenizer) -> tuple[list[tuple[str, str]], list[str], str]:
     """The turns, the texts under the loss mask and the text form of a formatted conversation."""
-    start, end = marks(tokenizer)
-    decode = lambda part: tokenizer.decode(part.tolist(), skip_special_tokens=False)
-    starts, ends = np.flatnonzero(ids == start), np.flatnonzero(ids == end)
+    decode = tokenizer.decode
+    starts, ends = np.flatnonzero(ids == tokenizer.start), np.flatnonzero(ids == tokenizer.end)
     turns, text = [], []
     for a, b, following in zip(starts, ends, [*starts[1:], len(ids)], strict=True):
         content = decode(ids[a + 1:b])

@@ -36,7 +36,7 @@ _STATES = 200_000  # compiled transitions and remembered words are dropped beyon
 _WORDS = 400_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The vocabulary file's letter for each byte: printable ones stand for themselves, the
     others follow from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -52,7 +52,7 @@ class CountingTransducer:
         split = file["pre_tokenizer"] or {}
         if file["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex"):
             raise ValueError(f"{path}: not a byte-level tokenizer without normalisation")
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
         self.special = [t["content"] for t in file["added_tokens"]]
         self.special_split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
