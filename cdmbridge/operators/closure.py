@@ -40,6 +40,25 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
     return _summarise(_union(rounds))
 
 
+def descendants(edges: DataFrame, roots: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
+    """Pairs (``descendant``, ``root``) for each of ``roots`` (one column) and every node that
+    has it as an ancestor, the root itself included.
+
+    Walks down from the roots, one checkpointed join per level, so what lies above or beside
+    them is never visited.  Pairs found before are left out, which ends the walk on a cycle.
+    """
+    step = edges.select(F.col(child).alias("_node"), F.col(parent).alias("_via")).distinct()
+    root = F.col(roots.columns[0])
+    frontier = roots.select(root.alias("descendant"), root.alias("root")).distinct().checkpoint()
+    found = frontier
+    while not frontier.isEmpty():
+        below = frontier.withColumnRenamed("descendant", "_via").join(step, "_via").select(
+            F.col("_node").alias("descendant"), "root").distinct()
+        frontier = below.join(found, ["descendant", "root"], "left_anti").checkpoint()
+        found = found.unionByName(frontier)
+    return found
+
+
 def _simple_path_levels(step: DataFrame) -> DataFrame:
     """(descendant, ancestor, level) for every simple path, found by extending paths
     only to nodes they have not visited.  Paths that visited the same set of nodes

@@ -85,7 +85,7 @@ class Conversion:
 
     @cached_property
     def ingredient_links(self) -> DataFrame:
-        return self._small(vocabulary.ingredient_links(self.concept_ancestor, self.src.concept))
+        return self._small(vocabulary.ingredient_links(self.src.concept, self.src.concept_relationship))
 
     # -- mapped events ----------------------------------------------------------
     @cached_property

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
-from cdmbridge.operators import transitive_closure
+from cdmbridge.operators import descendants, transitive_closure
 
 MAP_COLUMNS = [
     "source_code", "source_concept_id", "source_code_description", "source_vocabulary_id",
@@ -257,16 +257,20 @@ def map_codes_at_date(events: DataFrame, date: str, key: str, maps: dict[str, Da
     return ev.withColumn("domain_id", domain).drop("_own_domain")
 
 
+def _hierarchy(valid: DataFrame, relationship: DataFrame) -> DataFrame:
+    """Valid 'Is a' edges (child, parent) between the concepts of ``valid``."""
+    edges = relationship.filter(
+        (F.col("relationship_id") == "Is a") & F.col("invalid_reason").isNull()
+    ).select(F.col("concept_id_1").alias("child"), F.col("concept_id_2").alias("parent"))
+    return edges.join(valid.withColumnRenamed("concept_id", "child"), "child", "left_semi").join(
+        valid.withColumnRenamed("concept_id", "parent"), "parent", "left_semi")
+
+
 def concept_ancestor(concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Ancestor closure over valid 'Is a' edges between valid concepts, plus (c, c) for
     every valid concept, with the fewest and most edges between the two."""
     valid = concept.filter(F.col("invalid_reason").isNull()).select("concept_id")
-    edges = relationship.filter(
-        (F.col("relationship_id") == "Is a") & F.col("invalid_reason").isNull()
-    ).select(F.col("concept_id_1").alias("child"), F.col("concept_id_2").alias("parent"))
-    edges = edges.join(valid.withColumnRenamed("concept_id", "child"), "child", "left_semi").join(
-        valid.withColumnRenamed("concept_id", "parent"), "parent", "left_semi"
-    )
+    edges = _hierarchy(valid, relationship)
     closure = transitive_closure(edges, "child", "parent").select(
         F.col("ancestor").alias("ancestor_concept_id"),
         F.col("descendant").alias("descendant_concept_id"),
@@ -332,17 +336,16 @@ def value_concepts_by_name(concept: DataFrame) -> DataFrame:
     )
 
 
-def ingredient_links(ancestor: DataFrame, concept: DataFrame) -> DataFrame:
-    """(``drug_concept_id``, ``ingredient_concept_id``): the closure cut down to its
-    ingredient ancestors (standard 'Drug' concepts of class 'Ingredient')."""
-    ingredients = concept.filter(
+def ingredient_links(concept: DataFrame, relationship: DataFrame) -> DataFrame:
+    """(``drug_concept_id``, ``ingredient_concept_id``): every valid concept under an
+    ingredient (a standard 'Drug' concept of class 'Ingredient'), the ingredient included."""
+    valid = concept.filter(F.col("invalid_reason").isNull())
+    ingredients = valid.filter(
         (F.col("standard_concept") == "S") & (F.col("domain_id") == "Drug")
         & (F.col("concept_class_id") == "Ingredient")
-    ).select(F.col("concept_id").alias("ingredient_concept_id"))
-    links = ancestor.join(
-        ingredients, ancestor["ancestor_concept_id"] == ingredients["ingredient_concept_id"]
-    ).select(F.col("descendant_concept_id").alias("drug_concept_id"), "ingredient_concept_id")
-    return links
+    ).select("concept_id")
+    links = descendants(_hierarchy(valid.select("concept_id"), relationship), ingredients)
+    return links.select(F.col("descendant").alias("drug_concept_id"), F.col("root").alias("ingredient_concept_id"))
 
 
 def rollup_to_ingredient(drug_exposure: DataFrame, links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cdmbridge.operators import assign_ids, merge_intervals, most_frequent, small_table, transitive_closure
+from cdmbridge.operators import assign_ids, descendants, merge_intervals, most_frequent, small_table, transitive_closure
 
 D0 = dt.date(2020, 1, 1)
 
@@ -115,6 +115,16 @@ def test_closure_with_a_cycle_uses_simple_paths(spark):
     assert got == _brute_closure(set(edges))
 
 
+def test_descendants_of_roots_only(spark):
+    """With a cycle, a shared node, a root under another and one without edges."""
+    edges = [(1, 2), (2, 3), (3, 1), (4, 3), (4, 9), (9, 10), (3, 8), (1, 2)]
+    df = spark.createDataFrame(edges, "child int, parent int")
+    roots = spark.createDataFrame([(3,), (9,), (10,), (77,)], "id int")
+    got = sorted(map(tuple, descendants(df, roots).collect()))
+    expected = {(d, a) for d, a, *_ in _brute_closure(set(edges)) if a in (3, 9, 10)} | {(r, r) for r in (3, 9, 10, 77)}
+    assert got == sorted(expected)
+
+
 def test_most_frequent_breaks_ties_by_lowest(spark):
     df = spark.createDataFrame([(1, 10), (1, 20), (1, 20), (1, 10), (2, 7), (2, None)], "k int, v int")
     got = {r.k: r.v for r in most_frequent(df, ["k"], "v").collect()}
