@@ -17,6 +17,7 @@ within the radius is found, by exact comparison:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     runs = [words[i:] for i in range(shingle_words)] if len(words) >= shingle_words else [[w] for w in words]
     shingles = map(b" ".join, zip(*runs, strict=False))
     counts, n = np.zeros(64, np.int64), 0
-    while hashes := [xxhash.xxh64_intdigest(s, 42) for s, _ in zip(shingles, range(_HASHES_AT_ONCE), strict=False)]:
+    while hashes := [xxhash.xxh64_intdigest(s, 42) for s in islice(shingles, _HASHES_AT_ONCE)]:
         bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         counts += bits.sum(axis=0, dtype=np.int64)
         n += len(hashes)

@@ -30,7 +30,7 @@ def expected_groups(prints: dict[int, int], radius: int) -> dict[int, int]:
 
 
 def test_fingerprints():
-    for text in (None, "", " \n", "One", "one TWO", "One two three", "É b\x0bc d É b c d", "a b\x1cc d e", "long text " * 70_000):
+    for text in (None, "", " \n", "One", "one TWO", "One two three", "É b\x0bc d É b c d", "a b\x1cc d e", "long text " * 40_000, "long text " * 70_000):
         assert simhash.fingerprint(text) % 2**64 == expected_print(text)
 
 
