@@ -1,18 +1,22 @@
 """Removing passages that repeat across documents.
 
-Every run of several consecutive sentences is hashed: from each sentence on, as many as make
-up at least two sentences and twenty words.  Runs with equal hashes are joined over the whole
-corpus.  The first one, by document id and place, stays; every sentence that another one covers
-is removed.
-
-A sentence of over thirty words, such as a text without punctuation, counts as several.  It is
-cut after words chosen by their hash, so equal passages are cut at equal places.
+Every text is cut into parts: after each sentence, and within it after the word with the least
+hash of any ``WINDOW`` consecutive words.  So equal passages are cut at equal places, whatever
+stands around them, and no part is longer than ``WINDOW`` words.  The shortest runs of parts with
+at least ``WORDS`` words are hashed, from each part on and up to each part.  Runs with equal
+hashes are compared over the whole corpus.  The first one, by document id and place, stays; every
+part that another one covers is removed.
+
+Thus every repeated passage of fifty words or more is found.  What can be left of it are fewer than
+``WINDOW`` words at either end, where it begins or ends within a sentence.  Repeats of fewer than
+``WORDS`` words stay.
+
+Hashes are dealt out in buckets.  Of equal runs in one batch of texts only the first is compared
+with other batches, so a very common passage doesn't fill its bucket.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,61 +27,116 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cdmbridge.llm.storage import stored
-
-SENTENCES = 2
 WORDS = 20
-LONG = 30  # words
-_PART = 8  # words on average
-_WORD = re.compile(r"\S+\s*")
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)|[.!?]+|\n|$)\s*")
+WINDOW = 7  # words
+_BUCKET_TEXTS = 10_000  # on average, so that a bucket fits in memory
+_BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
+#: What is kept of a run; ``text`` is its text's hash, and ``named`` is false without a document id.
+_RUN = {"hash": "<u8", "named": "?", "doc_id": "<i8", "text": "<i8", "start": "<i4", "end": "<i4"}
+
+
+def _cut(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes, the parts' edges counted in words, and the same edges in code points."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    blank = np.concatenate([[True], _BLANK[np.minimum(chars, len(_BLANK) - 1)], [True]])
+    starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    n = len(starts)
+    if not n:
+        return np.zeros(0, "<u8"), np.array([0, 0]), np.array([0, len(text)])
+    words = " ".join(text.lower().split()).encode("utf-8", "surrogatepass").split(b" ")
+    hashes = np.array([xxhash.xxh64_intdigest(w, 0) for w in words], "<u8")
+    line = np.searchsorted(np.flatnonzero(chars == ord("\n")), starts)
+    last = np.isin(chars[ends - 1], [ord(c) for c in ".!?"])
+    last[:-1] |= line[1:] > line[:-1]
+    edge = np.zeros(n + 1, bool)
+    edge[1:] = last
+    if n >= WINDOW:
+        sentence = np.cumsum(edge[:-1])
+        whole = np.flatnonzero(sentence[WINDOW - 1:] == sentence[:n - WINDOW + 1])
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[whole, ::-1]
+        edge[whole + WINDOW - windows.argmin(axis=1)] = True
+    edge[[0, n]] = True
+    edges = np.flatnonzero(edge)
+    return hashes, edges, np.concatenate([[0], starts[edges[1:-1]], [len(text)]])
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of each sentence, blanks after it included; they cover the text."""
-    spans = (m.span() for m in _SENTENCE.finditer(text) if m.end() > m.start())
-    return [part for start, end in spans for part in (_parts(text, start, end) if end - start > 2 * LONG else [(start, end)])]
-
-
-def _parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """A sentence whole, or the parts of a long one."""
-    words = [*_WORD.finditer(text, start, end)]
-    if len(words) <= LONG:
-        return [(start, end)]
-    edges = [start, *[w.end() for w in words[:-1] if zlib.crc32(w[0].strip().lower().encode("utf-8", "surrogatepass")) % _PART == 0], end]
-    return [*zip(edges, edges[1:], strict=False)]
-
-
-def runs(text: str, least_sentences: int = SENTENCES, least_words: int = WORDS) -> Iterator[tuple[int, int, int]]:
-    """(hash, start, end) of every run of sentences; upper case and blanks don't count."""
-    spans = sentences(text)
-    words = [text[a:b].lower().split() for a, b in spans]
-    size = np.cumsum([0, *map(len, words)])
-    last = np.maximum(np.searchsorted(size, size[:-1] + least_words), np.arange(len(spans)) + least_sentences)
-    plain = [" ".join(w) for w in words]
-    for i, j in enumerate(last.tolist()):
-        if j <= len(spans) and plain[i]:
-            yield xxhash.xxh64_intdigest(" ".join(plain[i:j]).encode("utf-8", "surrogatepass"), 0) - (1 << 63), spans[i][0], spans[j - 1][1]
-
-
-def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            some = batch.slice(at, 1024)
-            found = [(h, i, a, b) for i, t in enumerate(some["text"].to_pylist()) if t for h, a, b in runs(t)]
-            h, i, a, b = zip(*found, strict=True) if found else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(h, pa.int64()), some["doc_id"].take(pa.array(i, pa.int32())),
-                                              pa.array(a, pa.int32()), pa.array(b, pa.int32())], ["hash", "doc_id", "start", "end"])
+    """Start and end of each part, blanks after it included; they cover the text."""
+    at = _cut(text)[2].tolist()
+    return [*zip(at, at[1:], strict=False)]
+
+
+def runs(text: str, least_words: int = WORDS) -> Iterator[tuple[int, int, int]]:
+    """(hash, start, end) of every run of parts, by start; upper case and blanks don't count."""
+    hashes, edges, at = _cut(text)
+    ends = np.searchsorted(edges, edges + least_words)
+    first = np.flatnonzero(ends < len(edges))
+    ends = ends[first]
+    other = np.setdiff1d(np.flatnonzero(edges >= least_words), ends)
+    first = np.concatenate([first, np.searchsorted(edges, edges[other] - least_words, "right") - 1])
+    ends = np.concatenate([ends, other])
+    order = np.lexsort((ends, first))
+    first, ends, data = first[order], ends[order], hashes.tobytes()
+    for i, j, a, b in zip((8 * edges[first]).tolist(), (8 * edges[ends]).tolist(), at[first].tolist(), at[ends].tolist(), strict=True):
+        yield xxhash.xxh64_intdigest(data[i:j], 0), a, b
+
+
+def _later(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows aren't the first of their hash, and which say nothing new: those and equal rows."""
+    order = np.argsort(rows["hash"], kind="stable")
+    same = rows["hash"][order][1:] == rows["hash"][order][:-1]
+    shared = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    by = [rows[c][shared] for c in ("hash", "named", "doc_id", "text", "start")]
+    order = np.lexsort(by[::-1])
+    by = [c[order] for c in by]
+    new = np.ones(len(order), bool)
+    new[1:] = by[0][1:] != by[0][:-1]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later, extra = np.zeros(len(rows["hash"]), bool), np.zeros(len(rows["hash"]), bool)
+    later[shared[order]] = np.any([c != c[first] for c in by[1:]], axis=0)
+    extra[shared[order]] = ~new
+    return later, extra
+
+
+def _dealt(buckets: int):
+    """Runs by bucket; those known to be repeats have a bucket below 0."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, ids = batch["text"].to_pylist(), batch["doc_id"]
+            named, ids = np.asarray(ids.is_valid()), np.asarray(ids.fill_null(0))
+            found = [np.array([*runs(t)], "u8,i4,i4") if t else np.zeros(0, "u8,i4,i4") for t in texts]
+            row, every = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate([*found, np.zeros(0, "u8,i4,i4")])
+            rows = {"hash": every["f0"], "named": named[row], "doc_id": ids[row], "text": np.asarray(batch["key"].fill_null(0))[row], "start": every["f1"], "end": every["f2"]}
+            later, extra = _later(rows)
+            bucket = np.where(later, -1 - int(rows["hash"][:1].sum()) % buckets, (rows["hash"] % np.uint64(buckets)).astype(np.int64))
+            order = np.argsort(bucket, kind="stable")
+            order = order[(later | ~extra)[order]]
+            names, at = np.unique(bucket[order], return_index=True)
+            parts = np.split(order, at[1:])[:len(names)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *[pa.array([rows[c][p].astype(t).tobytes() for p in parts], pa.binary()) for c, t in _RUN.items()]],
+                                             ["bucket", *_RUN])
+
+    return deal
+
+
+def _repeats(key: tuple, table: pa.Table) -> pa.Table:
+    rows = {c: np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in _RUN.items()}
+    at = slice(None) if key[0].as_py() < 0 else _later(rows)[0]
+    return pa.table({"doc_id": pa.array(rows["doc_id"][at], pa.int64(), mask=~rows["named"][at]), **{c: rows[c][at] for c in ("text", "start", "end")}})
+
+
+def _later_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, start, end) of every run that isn't the first of its kind; ``text`` is the text's hash."""
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // _BUCKET_TEXTS)
+    dealt = rows.withColumn("key", F.xxhash64("text")).mapInArrow(_dealt(buckets), "bucket bigint, " + ", ".join(f"{c} binary" for c in _RUN))
+    return dealt.groupBy("bucket").applyInArrow(_repeats, "doc_id bigint, text bigint, start int, end int")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end) of every run in ``docs`` (doc_id, text) that isn't the first of its
     kind, in code points.  A null text has none."""
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    every = stored(rows.mapInArrow(_all_runs, "hash bigint, doc_id bigint, start int, end int"), "sentence-runs")
-    place = F.struct("doc_id", "start")
-    first = every.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
-    return every.join(first.select("hash", "first"), "hash").filter(place != F.col("first")).select("doc_id", "start", "end")
+    return _later_runs(docs).select("doc_id", "start", "end")
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -98,8 +157,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that repeat a passage of an earlier one (or of themselves): what is left
     of their text, and the removed runs.  Other documents aren't listed, as nothing is removed.
 
-    Rows with the same doc_id count as one document with several texts.
+    Rows with the same doc_id and text count as one.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    spans = repeated_runs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    return docs.join(spans, "doc_id").select("doc_id", _without("text", "removed").alias("text"), "removed")
+    spans = _later_runs(docs).groupBy("doc_id", F.col("text").alias("key")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    return docs.withColumn("key", F.xxhash64("text")).join(spans, ["doc_id", "key"]).select("doc_id", _without("text", "removed").alias("text"), "removed")

@@ -41,6 +41,16 @@ def test_passages_without_punctuation(spark):
     assert left >= {*other[2].split(), *other[3].split()} and len(left & {*passage.split()}) < 40
 
 
+def test_no_passage_of_fifty_words_is_left():
+    """With and without full stops, within other words, and of one word only."""
+    for n in range(300):
+        passage = (sentence(50)[:-1], f"{sentence(17)} {sentence(16)} {sentence(17)[:-1]}", "word " * 50)[n % 3].lower().split()
+        first, second = (" ".join([sentence(30)[:-1], *passage, sentence(30)]) for _ in range(2))
+        known = {h for h, _, _ in repeats.runs(first)}
+        left = repeats.cut(second, [(a, b) for h, a, b in repeats.runs(second) if h in known]).split()
+        assert 60 <= len(left) <= 60 + 2 * 6
+
+
 def test_every_run_against_plain_comparison(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").filter("doc_id is not null").dropDuplicates(["doc_id"]).cache()
     seen, want = set(), set()
