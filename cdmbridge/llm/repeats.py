@@ -153,12 +153,19 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([t if t is None else cut(t, [(x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that repeat a passage of an earlier one (or of themselves): what is left
-    of their text, and the removed runs.  Other documents aren't listed, as nothing is removed.
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text): what is left of its text, and the ``removed`` runs,
+    an empty list where the text is unchanged.
 
-    Rows with the same doc_id and text count as one.
+    Rows with the same doc_id and text count as one, also without a doc_id: none is a repeat of the other.
     """
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    spans = _later_runs(docs).groupBy("doc_id", F.col("text").alias("key")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    return docs.withColumn("key", F.xxhash64("text")).join(spans, ["doc_id", "key"]).select("doc_id", _without("text", "removed").alias("text"), "removed")
+    spans = _later_runs(docs).groupBy("doc_id", "text").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    rows, spans = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).alias("d"), spans.alias("s")
+    found = rows.join(spans, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.key") == F.col("s.text")), "left")
+    removed = F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>"))
+    return found.select("d.doc_id", F.col("d.text").alias("text"), removed.alias("removed")).withColumn("text", _without("text", "removed"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that repeat an earlier one (or itself), and the removed runs."""
+    return without_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

@@ -62,3 +62,13 @@ def test_every_run_against_plain_comparison(spark, odd_dir):
             seen.add(words)
     assert {tuple(r) for r in repeats.repeated_runs(docs).collect()} == want
     docs.unpersist()
+
+
+def test_every_document_is_returned(spark):
+    """Clean ones unchanged; those without an id lose what repeats, each by its own places."""
+    passage, own = " ".join(sentence() for _ in range(5)), [" ".join(sentence() for _ in range(8)) for _ in range(4)]
+    texts = [(1, f"{passage} {own[0]}"), (2, own[1]), (3, None), (4, ""), (None, f"{own[2]} "), (None, passage), (5, f"{own[3]} {passage}")]
+    rows = repeats.without_repeats(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    left = [(1, own[0]), *texts[1:6], (5, f"{own[3]} ")]  # a document without an id comes before the others
+    assert sorted(map(str, ((r.doc_id, r.text) for r in rows))) == sorted(map(str, left))
+    assert {r.doc_id for r in rows if r.removed} == {1, 5} and all(r.removed is not None for r in rows)
