@@ -18,7 +18,7 @@ from cdmbridge.llm.arrays import bind
 
 #: Verdict by host (and its subdomains) and path; the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-TRAINING_ROWS = 20_000  # labelled URLs that the trees are fitted on, at most about
+TRAINING_ROWS = 20_000  # different labelled URLs that the trees are fitted on, at most about
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "suffix_blocked"]
 
@@ -70,19 +70,25 @@ def _suffix(url: Column) -> Column:
     return F.substring_index(host(url), ".", -1)
 
 
+def training_sample(labelled: DataFrame, rows: int, different: int) -> DataFrame:
+    """About ``rows`` of the ``different`` rows of ``labelled`` (url, blocked), each once, with their number as ``weight``."""
+    share = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / different))
+    return labelled.filter(share).groupBy("url", "blocked").agg(F.count("*").cast("double").alias("weight"))
+
+
 class UrlClassifier:
     """Gradient-boosted trees fitted on ``labelled`` (url, blocked)."""
 
     def __init__(self, labelled: DataFrame, rows: int = TRAINING_ROWS):
         labelled = labelled.select("url", F.col("blocked").cast("double").alias("blocked"), _suffix(F.col("url")).alias("suffix"))
         self.suffixes = labelled.groupBy("suffix").agg(((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"))
-        total, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+        total, blocked, different = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0)),
+                                                 F.approx_count_distinct(F.xxhash64("url", "blocked"), 0.01)).first()
         self.always = None if 0 < blocked < total else blocked > 0
         if self.always is None:
-            share = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / total))
             stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                      GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, maxBins=32, seed=1)]
-            sample = stages[0].transform(self._features(labelled.filter(share).select("url", "blocked"))).select("features", "blocked")
+                      GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=10, maxDepth=4, maxBins=32, seed=1)]
+            sample = stages[0].transform(self._features(training_sample(labelled, rows, different))).select("features", "blocked", "weight")
             self.model = PipelineModel([stages[0], stages[1].fit(sample.coalesce(4))])
 
     def _features(self, urls: DataFrame) -> DataFrame:

@@ -36,6 +36,17 @@ def test_trees_on_urls_they_have_not_seen(spark):
     assert len(rows) == 1500 and sum(r.truth == r.blocked for r in rows) >= 1450
 
 
+def test_copies_of_a_url_are_one_training_row(spark, monkeypatch):
+    """Each of ten made-up URLs has 300 copies among 3000 others."""
+    made = spark.range(6000).select(F.concat(F.lit("http://a.b/"), F.when(F.col("id") < 3000, F.col("id") % 10).otherwise(F.col("id"))).alias("url"),
+                                    (F.col("id") % 2 == 0).alias("blocked"))
+    fitted, fit = [], urls.GBTClassifier.fit
+    monkeypatch.setattr(urls.GBTClassifier, "fit", lambda self, rows: fitted.append(rows.collect()) or fit(self, rows))
+    urls.UrlClassifier(made, 2000)
+    weights = [r["weight"] if "weight" in r else 1 for r in fitted[0]]
+    assert 1800 < len(weights) < 2200 and set(weights) == {1, 300}
+
+
 def test_without_both_verdicts(spark):
     seen = spark.createDataFrame([("http://a.b/c", False), (None, False)], "url string, blocked boolean")
     assert {r.blocked for r in urls.UrlClassifier(seen).judge(seen.select("url")).collect()} == {False}
