@@ -7,8 +7,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cdmbridge.llm import codes, counts, packing
+from cdmbridge.llm import alignment, codes, counts, packing, phrases, vectors
 from cdmbridge.llm.storage import new_folder
 
 
@@ -31,3 +32,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, and whether they exceed a context of 1024."""
     return counts.count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def unique_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicates with the same label; one vector of each group is kept."""
+    found = vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text"), 2000)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_documents(spark.read.parquet(f"{folder}/documents.parquet"),
+                                     tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
