@@ -28,7 +28,8 @@ MAX_WORDS = 3
 COVERED_PERCENT = 50  # a phrase is dropped if a longer one has this share of its occurrences
 VOCABULARY_WORDS = 1_000_000  # sent at once
 TRIE_PHRASES = 4_000_000
-_BYTES = 16 << 20  # of texts taken together
+_BYTES = 4 << 20  # of texts taken together
+_PLACES = 1 << 20  # of words looked at together
 _MOST_BITS = 30  # of the bitmap of frequent buckets
 _PHRASE = "phrase array<int>"
 
@@ -54,7 +55,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     after[limits - 1] |= inside[limits - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(after) + 1
     owner = np.searchsorted(offsets, starts, "right") - 1
-    breaks = np.append(0, np.cumsum(_BREAKS[data]))[starts]
+    breaks = np.append(0, np.cumsum(_BREAKS[data], dtype=np.int32))[starts]
     begins = np.ones(len(starts), bool)
     begins[1:] = (owner[1:] != owner[:-1]) | (breaks[1:] != breaks[:-1])
     ends_packed = np.append(0, np.cumsum(ends - starts))
@@ -168,9 +169,13 @@ def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     """Each batch with its word numbers and the numbers of the phrases found at every word, both
     with -1 at the end of each row."""
     for batch in batches:
-        ends = np.cumsum(pc.list_value_length(batch["ids"]).to_numpy())
-        ids, found = (np.insert(batch[c].flatten().to_numpy(), ends, -1) for c in ("ids", "found"))
-        yield batch, ids, found
+        size = np.cumsum(pc.list_value_length(batch["ids"]).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // _PLACES, prepend=0)).tolist()
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if b > a:
+                some = batch.slice(a, b - a)
+                ends = size[a:b] - (size[a - 1] if a else 0)
+                yield some, *[np.insert(some[c].flatten().to_numpy(), ends, -1) for c in ("ids", "found")]
 
 
 def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
