@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
-from cdmbridge.plans import eras, incremental, labs, people, publish, quality, slots, studies, supply, visits, vocabulary
+from cdmbridge.plans import (
+    controls, domains, eras, full, incremental, labs, losses, people, publish, quality, slots, studies, supply, visits,
+    vocabulary, withdrawal,
+)
 from cdmbridge.plans import stem as stem_plans
 from cdmbridge.plans.conversion import Conversion, entered_stem
 from cdmbridge.sources import Sources
@@ -292,8 +295,14 @@ def stem_therapy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stem(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct union of all event feeds with dense ids."""
-    return _table(spark, folder, "stem")
+    """The distinct union of all event feeds with dense ids, written once, and the seven
+    event tables written from it."""
+    conv = _conv(spark, folder)
+    out = publish.release_folder(spark, folder, "tables")
+    written = publish.write_table(conv.stem, out, "stem", partition_by="domain_id")
+    for name, route in domains.ROUTES.items():
+        publish.write_table(route(written), out, name)
+    return written
 
 
 def condition_occurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +386,19 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_value_quantiles(_conv(spark, folder).routed("measurement"))
 
 
+def conversion_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every row of the event feeds, the lost ones kept in the table ``lost_rows``."""
+    src = Sources(spark, folder)
+    return losses.conversion_losses(src, _lab_inputs(src)[1], publish.release_folder(spark, folder, "tables"))
+
+
 # -- studies -------------------------------------------------------------------------------
+def matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to four living people of like age, gender and practice for each person who died."""
+    conv = _conv(spark, folder)
+    return controls.matched_controls(conv.person, conv.death(), conv.src.patient)
+
+
 def incidence_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """How often each condition newly occurs, per calendar year and gender."""
     conv = _conv(spark, folder)
@@ -405,6 +426,19 @@ def publish_by_chunks(spark: SparkSession, folder: str, chunks: int = 4) -> Data
                                      chunks)
 
 
+def full_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete release: all six event feeds, staff and the site's own codes."""
+    return full.publish(full.FullConversion(Sources(spark, folder)), publish.release_folder(spark, folder, "complete"))
+
+
+def withdraw_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """A published release without the patients whose number within the practice is a multiple of 20."""
+    out = publish.release_folder(spark, folder, "withdrawn")
+    publish.publish_cdm(_conv(spark, folder), out)
+    listed = Sources(spark, folder).patient.filter(F.floor(F.col("patid") / 100000) % 20 == 0)
+    return withdrawal.withdraw_persons(spark, out, listed.select(F.col("patid").alias("person_id")))
+
+
 # -- incremental tables -----------------------------------------------------------------------
 ENTRY_CUTOFF = "2020-12-31"
 

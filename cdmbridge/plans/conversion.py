@@ -117,12 +117,12 @@ class Conversion:
         return people.observation_period(self.src.patient, self.src.practice)
 
     @cached_property
-    def _detail_tuples(self) -> DataFrame:
+    def detail_tuples(self) -> DataFrame:
         return visits.detail_rows(visits.event_days(self.src.clinical, self.src.therapy), self.src.consultation)
 
     @cached_property
     def visit_days(self) -> DataFrame:
-        return visits.visit_days(visits.detail_values(self._detail_tuples))
+        return visits.visit_days(visits.detail_values(self.detail_tuples))
 
     @cached_property
     def visit_occurrence(self) -> DataFrame:
@@ -130,7 +130,7 @@ class Conversion:
 
     @cached_property
     def visit_detail(self) -> DataFrame:
-        return visits.visit_detail(visits.visit_detail_base(self._detail_tuples), self.visit_occurrence)
+        return visits.visit_detail(visits.visit_detail_base(self.detail_tuples), self.visit_occurrence)
 
     # -- decoded records --------------------------------------------------------
     @cached_property

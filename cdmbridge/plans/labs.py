@@ -75,6 +75,21 @@ def decode_labs(test: DataFrame, entity: DataFrame, medical: DataFrame, lookup:
     )
 
 
+def with_decodable(test: DataFrame, entity: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
+    """The test records, each once, with a column ``name``: whether :func:`decode_labs` gives a result
+    for it when its medcode is known."""
+    layouts = entity.groupBy("enttype").agg(
+        F.max(F.col("data_fields").isin(*NUMERIC_FIELDS)).alias("_numeric"), F.max(F.col("data_fields").isin(*QUALITATIVE_FIELDS)).alias("_short"))
+    rows = test.join(layouts, "enttype", "left")
+    roles = {"_op": (settings.LOOKUP_OPERATOR, "data1"), "_unit": (settings.LOOKUP_UNIT, "data3"),
+             "_qual": (settings.LOOKUP_QUALIFIER, "data4"), "_first": (settings.LOOKUP_QUALIFIER, "data1")}
+    for role, (type_id, slot) in roles.items():
+        codes = lookup.filter(F.col("lookup_type_id") == type_id).select(F.col("code").cast("string").alias(slot)).distinct()
+        rows = rows.join(codes.withColumn(role, F.lit(True)), slot, "left")
+    found = (F.col("_numeric") & F.col("_op") & F.col("_unit") & F.col("_qual")) | (F.col("_short") & F.col("_first"))
+    return rows.select(*test.columns, F.coalesce(found, F.lit(False)).alias(name))
+
+
 def decode_numeric_labs(test: DataFrame, entity: DataFrame, medical: DataFrame, lookup: DataFrame) -> DataFrame:
     """Test records of the numeric layout: operator, value, unit, qualifier, range."""
     return decode_labs(test, entity, medical, lookup).filter(F.col("layout") == "numeric").select(*LAB_COLUMNS)

@@ -126,9 +126,20 @@ def provider(staff: DataFrame, roles: DataFrame, specialty_map: DataFrame) -> Da
     texts = roles.groupBy(F.col("code").alias("role")).agg(F.min("name").alias("specialty_source_value"))
     concepts = specialty_map.groupBy(F.col("source_code").alias("_role")).agg(
         F.min("target_concept_id").alias("specialty_concept_id"))
+    return _provider_rows(staff.join(texts, "role", "left").join(concepts, as_text("role") == F.col("_role"), "left"))
+
+
+def provider_matches(staff: DataFrame, roles: DataFrame, code_map: DataFrame) -> DataFrame:
+    """One provider row for each match of a staff row with a text of its role and a row of the
+    site's code map with the role as its code.  Staff without a match have none."""
+    texts = roles.select(F.col("code").alias("role"), F.col("name").alias("specialty_source_value"))
+    concepts = code_map.select(F.col("source_code").alias("_role"), F.col("target_concept_id").alias("specialty_concept_id"))
+    return _provider_rows(staff.join(texts, "role").join(concepts, as_text("role") == F.col("_role")))
+
+
+def _provider_rows(joined: DataFrame) -> DataFrame:
     gender = (F.when(F.col("gender") == 1, settings.GENDER_MALE)
               .when(F.col("gender") == 2, settings.GENDER_FEMALE).otherwise(0))
-    joined = staff.join(texts, "role", "left").join(concepts, as_text("role") == F.col("_role"), "left")
     return joined.select(
         F.col("staffid").alias("provider_id"), null("string").alias("provider_name"),
         null("string").alias("npi"), null("string").alias("dea"),

@@ -41,7 +41,7 @@ RELEASE_TABLES = DIMENSIONS + EVENT_TABLES + ERA_TABLES + ["cohort_definition"]
 SHARED_TABLES = ("location", "care_site", "cohort_definition")
 
 
-def _ledger_rows(spark: SparkSession, out: str) -> DataFrame | None:
+def ledger_rows(spark: SparkSession, out: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{out}/{LEDGER}")
     except Exception as err:  # no ledger yet: nothing was written to this folder
@@ -50,7 +50,7 @@ def _ledger_rows(spark: SparkSession, out: str) -> DataFrame | None:
         raise
 
 
-def _note(spark: SparkSession, out: str, run_id: str, table: str) -> None:
+def note(spark: SparkSession, out: str, run_id: str, table: str) -> None:
     row = [(run_id, table, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, "run_id string, table_name string, finished_at timestamp").write.mode(
         "append").parquet(f"{out}/{LEDGER}")
@@ -59,7 +59,7 @@ def _note(spark: SparkSession, out: str, run_id: str, table: str) -> None:
 def open_run(spark: SparkSession, out: str) -> tuple[str, set[str]]:
     """The run to continue in ``out`` and the tables it finished: the latest run when
     it has no release mark, else a new run with nothing finished."""
-    ledger = _ledger_rows(spark, out)
+    ledger = ledger_rows(spark, out)
     if ledger is None:
         return uuid.uuid4().hex, set()
     latest = ledger.orderBy(F.col("finished_at").desc()).select("run_id").first()
@@ -74,7 +74,7 @@ def open_run(spark: SparkSession, out: str) -> tuple[str, set[str]]:
 
 def is_complete(spark: SparkSession, out: str) -> bool:
     """Whether the latest run written to ``out`` finished every table."""
-    ledger = _ledger_rows(spark, out)
+    ledger = ledger_rows(spark, out)
     if ledger is None:
         return False
     latest = ledger.orderBy(F.col("finished_at").desc()).select("run_id").first()
@@ -82,6 +82,12 @@ def is_complete(spark: SparkSession, out: str) -> bool:
         (F.col("run_id") == latest[0]) & (F.col("table_name") == RELEASE_MARK)).isEmpty()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling run has made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Release:
     """Writes the tables of ``conv`` into ``out``; ``resume`` continues an unfinished run."""
 
@@ -95,7 +101,7 @@ class Release:
         else:
             self.run_id, self.done = uuid.uuid4().hex, set()
         if not self.done:
-            _note(self.spark, self.out, self.run_id, START_MARK)
+            note(self.spark, self.out, self.run_id, START_MARK)
             self.done.add(START_MARK)
         self.tables = tables or RELEASE_TABLES
         self.id_stride = id_stride
@@ -114,8 +120,7 @@ class Release:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        _note(self.spark, self.out, self.run_id, name)
-        self.done.add(name)
+        self.note(name)
 
     def _ids(self, df: DataFrame) -> DataFrame:
         """Ids spread to ``id * stride + offset``, so that separately converted groups
@@ -145,6 +150,8 @@ class Release:
             "visit_detail": lambda: conv.visit_detail, "visit_occurrence": lambda: conv.visit_occurrence,
             "cohort_definition": conv.cohort_definition,
         }
+        if {"visit_detail", "visit_occurrence"} <= set(self.tables) - self.done:
+            conv.detail_tuples = conv.detail_tuples.checkpoint()  # both read them
         for name in DIMENSIONS + ["cohort_definition"]:
             if name in self.tables:
                 self._write(name, builders[name])
@@ -170,10 +177,14 @@ class Release:
         self.run_tables_only()
         self.finish()
 
+    def note(self, name: str) -> None:
+        """Record a finished table."""
+        note(self.spark, self.out, self.run_id, name)
+        self.done.add(name)
+
     def finish(self) -> None:
         if RELEASE_MARK not in self.done:
-            _note(self.spark, self.out, self.run_id, RELEASE_MARK)
-            self.done.add(RELEASE_MARK)
+            self.note(RELEASE_MARK)
 
 
 # Id columns of the release tables (keys and links between rows).
@@ -244,9 +255,8 @@ def release_folder(spark: SparkSession, source_folder: str, name: str) -> str:
     return f"{root.rstrip('/')}/releases/{name}/{tag}"
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write one table into ``folder``, replacing an earlier one, and return it as read back."""
-    df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}").select(df.columns)

@@ -184,6 +184,27 @@ def stem_lab(labs: DataFrame, visits: DataFrame, local_map: DataFrame, result_co
     ))
 
 
+def stem_flagged_labs(results: DataFrame, concept: DataFrame) -> DataFrame:
+    """Laboratory results with their standard concepts (``labs.range_flags``) as stem rows, without
+    visits.  The domain is that of the concept; operator, unit and qualifier become concepts."""
+    usable = concept.filter((F.col("standard_concept") == "S") & F.col("invalid_reason").isNull())
+    operators = usable.filter(F.col("domain_id") == settings.DOMAIN_OPERATOR).groupBy(
+        F.col("concept_name").alias("operator")).agg(F.min("concept_id").alias("_op"))
+    own = concept.select("concept_id", F.col("domain_id").alias("_domain"))
+    rows = results.join(own, "concept_id", "left").join(operators, "operator", "left")
+    rows = rows.join(vocabulary.unit_concepts(concept), F.col("unit") == F.col("_unit_code"), "left")
+    rows = rows.join(vocabulary.value_concepts_by_name(concept), F.col("qualifier") == F.col("_qual_name"), "left")
+    return rows.select(*stem_row(
+        domain_id=F.coalesce(F.col("_domain"), F.lit(settings.DOMAIN_DEFAULT)), person_id=F.col("patid"),
+        provider_id=F.col("staffid"), start_datetime=midnight("eventdate"), concept_id=F.col("concept_id"),
+        source_value=F.col("read_code"), source_concept_id=F.lit(0), type_concept_id=F.lit(settings.TYPE_LAB),
+        start_date=F.col("eventdate"), operator_concept_id=F.coalesce(F.col("_op"), F.lit(0)),
+        unit_concept_id=F.col("unit_concept_id"), unit_source_value=F.col("unit"), range_high=F.col("range_high"),
+        range_low=F.col("range_low"), value_as_number=F.col("value"), value_as_concept_id=F.col("_qual_concept"),
+        value_source_value=F.col("qualifier"),
+    ))
+
+
 def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     out = feeds[0]
     for f in feeds[1:]:

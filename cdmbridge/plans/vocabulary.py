@@ -225,6 +225,20 @@ def dated_code_map(
     }
 
 
+def lowest_at_date(ranges: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows (key, value, _from, _to) cut into ranges that don't overlap, each with the lowest
+    value valid on its days.  A code has few rows, so they are compared within its own group."""
+    rows = ranges.filter(F.col("_from") <= F.col("_to")).groupBy(key).agg(
+        F.collect_set(F.struct("_from", "_to", value)).alias("_rows"))
+    cuts = rows.withColumn("_starts", F.array_sort(F.array_distinct(F.flatten(F.transform(
+        "_rows", lambda r: F.array(r["_from"], F.date_add(r["_to"], 1)))))))
+    parts = cuts.select(key, "_rows", F.posexplode("_starts").alias("_i", "_from"), "_starts").withColumn(
+        "_to", F.date_sub(F.get("_starts", F.col("_i") + 1), 1)).filter(F.col("_to").isNotNull())
+    lowest = F.array_min(F.transform(F.filter("_rows", lambda r: (r["_from"] <= F.col("_from")) & (r["_to"] >= F.col("_to"))),
+                                     lambda r: r[value]))
+    return parts.select(key, lowest.alias(value), "_from", "_to").filter(F.col(value).isNotNull())
+
+
 def map_codes_at_date(events: DataFrame, date: str, key: str, maps: dict[str, DataFrame]) -> DataFrame:
     """Events mapped as of their date.
 
