@@ -469,9 +469,8 @@ def condition_era_incremental(spark: SparkSession, folder: str, cutoff: str = EN
         F.col("start_date").alias("condition_start_date"), F.col("end_date").alias("condition_end_date"),
         "entered").checkpoint()
     early = F.col("entered") <= F.lit(cutoff).cast("date")
-    stored = eras.condition_intervals(occurrences.filter(early))
-    incremental.load_condition_eras(stored, out)
-    incremental.merge_condition_eras(spark, out, stored, eras.condition_intervals(occurrences.filter(~early)))
+    incremental.load_condition_eras(eras.condition_intervals(occurrences.filter(early)), out)
+    incremental.merge_condition_eras(spark, out, eras.condition_intervals(occurrences.filter(~early)))
     return incremental.read_condition_eras(spark, out)
 
 

@@ -1,127 +1,147 @@
 """Tables kept up to date as later-entered events arrive, instead of rebuilt.
 
-Both tables are stored partitioned by a bucket of the person id.  A merge reads only
-the buckets that hold people with new events, computes their new contents, cuts the
-lineage with a checkpoint (the job then never reads the files it replaces) and
-writes them back with dynamic partition overwrite: the other buckets are not
-touched.
-
-* Visits: a day already present takes the maxima of its old and new values and keeps
-  its id; a new day gets an id above every id used before.
-* Condition eras: existing eras, the stored occurrences and the new occurrences of
-  the touched (person, concept) pairs go through one span window.  Only spans that
-  hold a new occurrence are rebuilt, from the occurrences inside them; every other
-  era is kept as written.  A new occurrence can so extend an era, start one, or
-  bridge two eras into one.
+A table is a base and, beside it, the rows that later merges changed or added.  A merge appends to
+these and leaves every file of the base as it is; readers combine both.  Now and then the
+two are compacted into a new base.
+
+* Visits: a day already present takes the maxima of its old and new values and keeps its id; a new
+  day gets an id above every id used before.
+* Condition eras: an era keeps the days on which its occurrences start.  So a merge needs the eras
+  of the people and conditions concerned and the new occurrences, but no old ones.  A new occurrence
+  can extend an era, start one, or bridge several, which then lie inside the new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdmbridge import settings
 from cdmbridge.operators import assign_ids, span_starts
-from cdmbridge.plans import eras
+from cdmbridge.plans import publish
 
-VISIT_COLUMNS = ["visit_occurrence_id", "person_id", "visit_start_date", "provider_id", "care_site_id",
-                 "visit_source_value"]
-ERA_COLUMNS = ["person_id", "condition_concept_id", "condition_era_start_date", "condition_era_end_date",
-               "condition_occurrence_count"]
+VISIT_KEYS = ["person_id", "visit_start_date"]
+VISIT_VALUES = ["provider_id", "care_site_id", "visit_source_value"]
+VISIT_COLUMNS = ["visit_occurrence_id", *VISIT_KEYS, *VISIT_VALUES]
 ERA_KEYS = ["person_id", "condition_concept_id"]
+ERA_COLUMNS = [*ERA_KEYS, "condition_era_start_date", "condition_era_end_date", "condition_occurrence_count"]
+_SLOTS = ("a", "b")
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("person_id"), F.lit(buckets)).cast("int").alias("bucket")
+class GrowingTable:
+    """A base and the rows merged since, in one of two places.  A new base is written to the other
+    place, so readers find the old one until it is complete; a ledger says which is current."""
 
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out.rstrip("/")
 
-def _write_buckets(df: DataFrame, out: str, replace_all: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy("bucket")
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(out)
+    def current(self) -> str | None:
+        ledger = publish.ledger_rows(self.spark, self.out)
+        return ledger.orderBy(F.col("finished_at").desc()).first()["table_name"] if ledger is not None else None
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the new base, without later rows."""
+        slot = next(s for s in _SLOTS if s != self.current())
+        rows.limit(0).write.mode("overwrite").parquet(f"{self.out}/{slot}/later")
+        rows.write.mode("overwrite").parquet(f"{self.out}/{slot}/base")
+        publish.note(self.spark, self.out, "tables", slot)
 
-def _touched(df: DataFrame) -> list[int]:
-    """The buckets holding the new rows: at most ``buckets`` numbers."""
-    return [r[0] for r in df.select("bucket").distinct().collect()]
+    def add(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{self.out}/{self.current()}/later")
+
+    def parts(self) -> tuple[DataFrame, DataFrame]:
+        """The base and the later rows."""
+        base = self.spark.read.parquet(f"{self.out}/{self.current()}/base")
+        return base, self.spark.read.schema(base.schema).parquet(f"{self.out}/{self.current()}/later")
 
 
 # -- visits ----------------------------------------------------------------------------------
-def load_visits(days: DataFrame, out: str, buckets: int = 16) -> None:
+def load_visits(days: DataFrame, out: str) -> None:
     """Write the first visit table from person-day maxima (``visits.day_maxima``)."""
     numbered = assign_ids(days, "person_id", ["visit_start_date"], id_col="visit_occurrence_id")
-    _write_buckets(numbered.select(*VISIT_COLUMNS, _bucket(buckets)), out, replace_all=True)
-
-
-def merge_visits(spark: SparkSession, out: str, new_days: DataFrame, buckets: int = 16) -> None:
-    """Upsert the person-day maxima of later-entered events into the visit table."""
-    new_days = new_days.select("*", _bucket(buckets)).checkpoint()
-    touched = _touched(new_days)
-    if not touched:
-        return
-    existing = spark.read.parquet(out)
-    top = existing.agg(F.max("visit_occurrence_id")).first()[0] or 0
-    old = existing.filter(F.col("bucket").isin(touched))
-    keys = ["person_id", "visit_start_date", "bucket"]
-    joined = old.alias("o").join(new_days.alias("n"), keys, "full")
-    merged = joined.select(
-        *keys, F.col("o.visit_occurrence_id").alias("visit_occurrence_id"),
-        *[F.greatest(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c)
-          for c in ("provider_id", "care_site_id", "visit_source_value")],
-    ).checkpoint()
-    kept = merged.filter(F.col("visit_occurrence_id").isNotNull())
-    fresh = assign_ids(merged.filter(F.col("visit_occurrence_id").isNull()).drop("visit_occurrence_id"),
-                       "person_id", ["visit_start_date"], id_col="_new_id")
-    fresh = fresh.withColumn("visit_occurrence_id", F.col("_new_id") + F.lit(top)).drop("_new_id")
-    result = kept.select(*VISIT_COLUMNS, "bucket").unionByName(fresh.select(*VISIT_COLUMNS, "bucket"))
-    _write_buckets(result.checkpoint(), out, replace_all=False)
+    GrowingTable(days.sparkSession, out).replace(numbered.select(*VISIT_COLUMNS))
 
 
 def read_visits(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*VISIT_COLUMNS)
+    """The visits: of a day with later rows, these count, and among them the highest values."""
+    base, later = GrowingTable(spark, out).parts()
+    latest = later.groupBy(*VISIT_KEYS).agg(F.min("visit_occurrence_id").alias("visit_occurrence_id"),
+                                            *[F.max(c).alias(c) for c in VISIT_VALUES])
+    return base.join(latest, VISIT_KEYS, "left_anti").select(*VISIT_COLUMNS).unionByName(latest.select(*VISIT_COLUMNS))
+
+
+def merge_visits(spark: SparkSession, out: str, new_days: DataFrame) -> None:
+    """Upsert the person-day maxima of later-entered events.  Days whose values stay the same
+    aren't written, so merging the same events again changes nothing."""
+    new = new_days.select(*VISIT_KEYS, *VISIT_VALUES)
+    visits = read_visits(spark, out)
+    top = visits.agg(F.max("visit_occurrence_id")).first()[0] or 0
+    old = visits.join(new.select(*VISIT_KEYS), VISIT_KEYS, "left_semi").select(
+        *VISIT_KEYS, "visit_occurrence_id", *[F.col(c).alias(f"_old_{c}") for c in VISIT_VALUES])
+    merged = new.join(old, VISIT_KEYS, "left").select(
+        "visit_occurrence_id", *VISIT_KEYS, *[F.greatest(c, f"_old_{c}").alias(c) for c in VISIT_VALUES],
+        *[F.col(f"_old_{c}") for c in VISIT_VALUES])
+    same = F.lit(True)
+    for c in VISIT_VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    changed = merged.filter(F.col("visit_occurrence_id").isNull() | ~same).select(*VISIT_COLUMNS).checkpoint()
+    fresh = assign_ids(changed.filter("visit_occurrence_id is null").drop("visit_occurrence_id"), "person_id",
+                       ["visit_start_date"], id_col="visit_occurrence_id")
+    fresh = fresh.withColumn("visit_occurrence_id", F.col("visit_occurrence_id") + top)
+    GrowingTable(spark, out).add(changed.filter("visit_occurrence_id is not null").unionByName(fresh.select(*VISIT_COLUMNS)))
+
+
+def compact_visits(spark: SparkSession, out: str) -> None:
+    """Take the later rows into a new base."""
+    GrowingTable(spark, out).replace(read_visits(spark, out))
 
 
 # -- condition eras ------------------------------------------------------------------------------
-def load_condition_eras(intervals: DataFrame, out: str, buckets: int = 16) -> None:
+def _spans(intervals: DataFrame, gap_days: int) -> DataFrame:
+    """Eras with their start days, from intervals (keys, start, end, days)."""
+    rows = intervals.filter(F.col("start").isNotNull() & F.col("person_id").isNotNull())
+    starts = span_starts(rows, ERA_KEYS, "start", "end", gap_days).select(*ERA_KEYS, "start", "span_start", "_end")
+    days = rows.groupBy(*ERA_KEYS, "start").agg(F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"))
+    return starts.join(days, [*ERA_KEYS, "start"]).groupBy(*ERA_KEYS, F.col("span_start").alias("start")).agg(
+        F.max("_end").alias("end"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"))
+
+
+def _occurrences(intervals: DataFrame) -> DataFrame:
+    return intervals.select(*ERA_KEYS, "start", "end", F.array("start").alias("days"))
+
+
+def load_condition_eras(intervals: DataFrame, out: str, gap_days: int = settings.ERA_GAP_DAYS) -> None:
     """Write the first era table from condition intervals (``eras.condition_intervals``)."""
-    _write_buckets(eras.condition_spans(intervals).select(*ERA_COLUMNS, _bucket(buckets)), out, replace_all=True)
-
-
-def merge_condition_eras(spark: SparkSession, out: str, stored: DataFrame, new: DataFrame,
-                         buckets: int = 16, gap_days: int | None = None) -> None:
-    """Merge the intervals ``new`` of later-entered occurrences into the era table.
-
-    ``stored`` holds the intervals of the occurrences the table was built from; only
-    those of the touched (person, concept) pairs are read.
-    """
-    gap = settings.ERA_GAP_DAYS if gap_days is None else gap_days
-    new = new.select(*ERA_KEYS, "start", "end").filter(F.col("start").isNotNull()).checkpoint()
-    pairs = new.select(*ERA_KEYS).distinct().select("*", _bucket(buckets)).checkpoint()
-    touched = _touched(pairs)
-    if not touched:
-        return
-    existing = spark.read.parquet(out).filter(F.col("bucket").isin(touched))
-    pair_keys = pairs.drop("bucket")
-    tagged = (
-        existing.join(pair_keys, ERA_KEYS, "left_semi").select(
-            *ERA_KEYS, F.col("condition_era_start_date").alias("start"),
-            F.col("condition_era_end_date").alias("end"), F.lit("era").alias("kind"))
-        .unionByName(stored.join(pair_keys, ERA_KEYS, "left_semi").select(
-            *ERA_KEYS, "start", "end", F.lit("old").alias("kind")))
-        .unionByName(new.select(*ERA_KEYS, "start", "end", F.lit("new").alias("kind")))
-    ).checkpoint()
-    days = span_starts(tagged.select(*ERA_KEYS, "start", "end"), ERA_KEYS, "start", "end", gap)
-    placed = tagged.join(days.select(*ERA_KEYS, "start", "span_start"), [*ERA_KEYS, "start"])
-    hit = placed.filter(F.col("kind") == "new").select(*ERA_KEYS, "span_start").distinct()
-    inside = placed.join(hit, [*ERA_KEYS, "span_start"], "left_semi")
-    rebuilt = eras.condition_spans(inside.filter(F.col("kind") != "era").select(*ERA_KEYS, "start", "end"), gap)
-    replaced = inside.filter(F.col("kind") == "era").select(
-        *ERA_KEYS, F.col("start").alias("condition_era_start_date"))
-    kept = existing.join(replaced, [*ERA_KEYS, "condition_era_start_date"], "left_anti")
-    result = kept.select(*ERA_COLUMNS, "bucket").unionByName(rebuilt.select(*ERA_COLUMNS, _bucket(buckets)))
-    _write_buckets(result.checkpoint(), out, replace_all=False)
+    GrowingTable(intervals.sparkSession, out).replace(_spans(_occurrences(intervals), gap_days))
+
+
+def _current_eras(spark: SparkSession, out: str) -> DataFrame:
+    """All eras but those that lie inside another, which a merge has replaced."""
+    base, later = GrowingTable(spark, out).parts()
+    touched = later.select(*ERA_KEYS).distinct()
+    rows = base.join(touched, ERA_KEYS, "left_semi").unionByName(later)
+    order = Window.partitionBy(*ERA_KEYS).orderBy("start", F.desc("end"), F.desc(F.size("days")))
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    kept = rows.withColumn("_reached", reached).filter(F.col("_reached").isNull() | (F.col("_reached") < F.col("start")))
+    return base.join(touched, ERA_KEYS, "left_anti").unionByName(kept.drop("_reached"))
+
+
+def merge_condition_eras(spark: SparkSession, out: str, new: DataFrame, gap_days: int = settings.ERA_GAP_DAYS) -> None:
+    """Merge the intervals ``new`` of later-entered occurrences into the era table.  Eras that they
+    don't change aren't written, so merging the same occurrences again changes nothing."""
+    new = _occurrences(new)
+    old = _current_eras(spark, out).join(new.select(*ERA_KEYS), ERA_KEYS, "left_semi").checkpoint()
+    spans = _spans(old.unionByName(new), gap_days)
+    changed = spans.join(old, [*ERA_KEYS, "start", "end", "days"], "left_anti")
+    GrowingTable(spark, out).add(changed)
 
 
 def read_condition_eras(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*ERA_COLUMNS)
+    return _current_eras(spark, out).select(
+        *ERA_KEYS, F.col("start").alias("condition_era_start_date"), F.col("end").alias("condition_era_end_date"),
+        F.size("days").cast("bigint").alias("condition_occurrence_count"))
+
+
+def compact_condition_eras(spark: SparkSession, out: str) -> None:
+    """Take the later rows into a new base."""
+    GrowingTable(spark, out).replace(_current_eras(spark, out))

@@ -95,12 +95,14 @@ def events_outside_observation(clinical: DataFrame, therapy: DataFrame, periods:
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("bigint")
 
-    return joined.groupBy("feed").agg(
+    counts = joined.groupBy("feed").agg(
         total(F.lit(True)).alias("rows_dated"),
         total(F.col("_has_period").isNull()).alias("rows_without_period"),
         total(F.col("eventdate") < F.col("observation_period_start_date")).alias("rows_before"),
         total(F.col("eventdate") > F.col("observation_period_end_date")).alias("rows_after"),
     )
+    listed = clinical.sparkSession.createDataFrame([("clinical",), ("therapy",)], "feed string")
+    return listed.join(counts, "feed", "left").fillna(0)
 
 
 def _coded_feeds(src, s2std: DataFrame) -> list[tuple[str, str, DataFrame]]:
