@@ -1,7 +1,8 @@
 """Judging URLs by rules, and where no rule fits by gradient-boosted trees.
 
 The trees look at the URL alone: its length, depth, share of digits, entropy and number of
-parameters, and how often labelled URLs with the same host suffix are blocked.
+parameters, and how often labelled URLs on other hosts with the same suffix are blocked.  A suffix
+that all labels know from one source (a single rule, say) tells only that source, so it counts as unknown.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from cdmbridge.llm.arrays import bind
 #: Verdict by host (and its subdomains) and path; the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TRAINING_ROWS = 20_000  # different labelled URLs that the trees are fitted on, at most about
+FOLDS = 5  # of hosts: a URL's suffix is described by the hosts of the other folds
+PRIOR = 20  # labelled URLs that the overall share counts for, beside a suffix's own
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ["length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "suffix_blocked"]
 
@@ -70,6 +73,10 @@ def _suffix(url: Column) -> Column:
     return F.substring_index(host(url), ".", -1)
 
 
+def _fold(url: Column) -> Column:
+    return F.pmod(F.xxhash64(host(url)), F.lit(FOLDS))
+
+
 def training_sample(labelled: DataFrame, rows: int, different: int) -> DataFrame:
     """About ``rows`` of the ``different`` rows of ``labelled`` (url, blocked), each once, with their number as ``weight``."""
     share = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / different))
@@ -77,29 +84,45 @@ def training_sample(labelled: DataFrame, rows: int, different: int) -> DataFrame
 
 
 class UrlClassifier:
-    """Gradient-boosted trees fitted on ``labelled`` (url, blocked)."""
+    """Gradient-boosted trees fitted on ``labelled`` (url, blocked).  Its column ``source``, if named,
+    says where each label comes from; else each host is a source of its own."""
 
-    def __init__(self, labelled: DataFrame, rows: int = TRAINING_ROWS):
-        labelled = labelled.select("url", F.col("blocked").cast("double").alias("blocked"), _suffix(F.col("url")).alias("suffix"))
-        self.suffixes = labelled.groupBy("suffix").agg(((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"))
+    def __init__(self, labelled: DataFrame, rows: int = TRAINING_ROWS, source: str | None = None):
+        labelled = labelled.select("url", F.col("blocked").cast("double").alias("blocked"), _suffix(F.col("url")).alias("suffix"),
+                                   _fold(F.col("url")).alias("fold"), (F.col(source) if source else host(F.col("url"))).alias("source"))
         total, blocked, different = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0)),
                                                  F.approx_count_distinct(F.xxhash64("url", "blocked"), 0.01)).first()
         self.always = None if 0 < blocked < total else blocked > 0
         if self.always is None:
+            self.share = blocked / total
+            self.suffixes, others = self._suffix_shares(labelled)
             stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"),
                       GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=10, maxDepth=4, maxBins=32, seed=1)]
-            sample = stages[0].transform(self._features(training_sample(labelled, rows, different))).select("features", "blocked", "weight")
+            sample = training_sample(labelled, rows, different).withColumn("fold", _fold(F.col("url")))
+            sample = stages[0].transform(self._features(sample, others, "fold")).select("features", "blocked", "weight")
             self.model = PipelineModel([stages[0], stages[1].fit(sample.coalesce(4))])
 
-    def _features(self, urls: DataFrame) -> DataFrame:
+    def _suffix_shares(self, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The share of blocked URLs by suffix, of all hosts and of those outside each fold."""
+        def share(blocked: Column, n: Column) -> Column:
+            return ((blocked + PRIOR * self.share) / (n + PRIOR)).alias("suffix_blocked")
+
+        folds = labelled.groupBy("suffix", "fold").agg(F.sum("blocked").alias("b"), F.count("*").alias("n"),
+                                                       F.min("source").alias("first"), F.max("source").alias("last"))
+        known = folds.groupBy("suffix").agg(F.sum("b").alias("all_b"), F.sum("n").alias("all_n"), F.min("first").alias("first"),
+                                            F.max("last").alias("last")).filter("first < last").drop("first", "last")
+        others = folds.join(known, "suffix").select("suffix", "fold", share(F.col("all_b") - F.col("b"), F.col("all_n") - F.col("n")))
+        return known.select("suffix", share(F.col("all_b"), F.col("all_n"))), others
+
+    def _features(self, urls: DataFrame, suffixes: DataFrame, *keys: str) -> DataFrame:
         own = urls.select("*", _suffix(F.col("url")).alias("suffix"), *[c.alias(n) for n, c in lexical(F.col("url")).items()])
-        return own.join(self.suffixes, "suffix", "left").fillna(0.5, ["suffix_blocked"])
+        return own.join(suffixes, ["suffix", *keys], "left").fillna(self.share, ["suffix_blocked"])
 
     def judge(self, urls: DataFrame) -> DataFrame:
         """``urls`` (url and other columns) with a column ``blocked``."""
         if self.always is not None:
             return urls.withColumn("blocked", F.lit(self.always))
-        return self.model.transform(self._features(urls)).select(*urls.columns, (F.col("prediction") > 0.5).alias("blocked"))
+        return self.model.transform(self._features(urls, self.suffixes)).select(*urls.columns, (F.col("prediction") > 0.5).alias("blocked"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +135,6 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     by_rule = reduce(lambda rest, r: F.when(F.col("rule") == r[0], F.lit(r[1])).otherwise(rest), RULES.items(), F.lit(None).cast("string"))
     ruled = ruled.withColumn("verdict", by_rule)
     known = ruled.filter(F.col("rule").isNotNull())
-    judged = UrlClassifier(known.select("url", (F.col("verdict") == "block").alias("blocked"))).judge(ruled)
+    judged = UrlClassifier(known.select("url", (F.col("verdict") == "block").alias("blocked"), "rule"), source="rule").judge(ruled)
     return judged.select("page_id", "host", "path", "rule",
                          F.coalesce("verdict", F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"))

@@ -36,6 +36,21 @@ def test_trees_on_urls_they_have_not_seen(spark):
     assert len(rows) == 1500 and sum(r.truth == r.blocked for r in rows) >= 1450
 
 
+def test_hosts_of_a_suffix_known_from_one_rule(spark):
+    """Made-up URLs: blocked ones have long query strings.  All labelled 'com' URLs are blocked by one
+    rule, yet pages elsewhere under 'com' are judged by what they look like."""
+    made = spark.range(4000).select("id", (F.col("id") % 2 == 0).alias("blocked"), F.abs(F.xxhash64("id")).cast("string").alias("h")).select(
+        "*", F.when(F.col("id") % 8 == 0, "com").otherwise(F.element_at(F.array(F.lit("net"), F.lit("org")), (F.col("id") % 3 % 2 + 1).cast("int"))).alias("end"))
+    url = F.concat(F.lit("http://w"), F.substring("h", 1, 2), F.lit("."), "end", F.lit("/a/"), F.substring("h", 3, 4),
+                   F.when(F.col("blocked"), F.concat(F.lit("?a="), "h", F.lit("&b="), "h")).otherwise(""))
+    labelled = made.select(url.alias("url"), "blocked", F.when(F.col("end") == "com", "one rule").otherwise((F.col("id") % 5).cast("string")).alias("rule"))
+    judge = urls.UrlClassifier(labelled, source="rule")
+    assert {r.suffix for r in judge.suffixes.collect()} == {"net", "org"}
+    pages = made.select(F.regexp_replace(url, r"^http://(\w+)\.\w+/", "http://news-$1.com/").alias("url"), F.col("blocked").alias("truth"))
+    rows = judge.judge(pages).collect()
+    assert sum(r.truth == r.blocked for r in rows) >= 0.95 * len(rows)
+
+
 def test_copies_of_a_url_are_one_training_row(spark, monkeypatch):
     """Each of ten made-up URLs has 300 copies among 3000 others."""
     made = spark.range(6000).select(F.concat(F.lit("http://a.b/"), F.when(F.col("id") < 3000, F.col("id") % 10).otherwise(F.col("id"))).alias("url"),
