@@ -25,6 +25,7 @@ TILE_WORDS = 5
 COVERAGE = 0.8
 BLOCK_WORDS = 2_000_000  # of benchmark items sent to the executors at once, 16 bytes each
 _CHARS = 1 << 20  # of texts hashed at once
+_MATCHES = 1 << 21  # looked at together
 _BLANKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _FOUND = "array<struct<item_id: bigint, item_words: int, matched_words: int, tiles: int>>"
@@ -94,42 +95,60 @@ class Items:
         likely = np.flatnonzero(self.maybe[runs >> np.uint64(42)])
         first, last = (np.searchsorted(self.runs, runs[likely], side) for side in ("left", "right"))
         counts = last - first
-        if not counts.sum():
-            return found
-        entry = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
-        place = np.repeat(at[likely], counts)
-        key = owner[place] * len(self.ids) + self.item[entry]
-        order = np.lexsort((self.at[entry], place - self.at[entry], key))
-        key, place, start = key[order], place[order], self.at[entry][order]
-        for some in np.split(np.arange(len(key)), np.flatnonzero(np.diff(key)) + 1):
-            text, item = divmod(int(key[some[0]]), len(self.ids))
+        parts = []
+        # Repetitive texts have very many matches, but few runs of them.
+        for some in np.split(np.arange(len(likely)), np.flatnonzero(np.diff(np.cumsum(counts) // _MATCHES)) + 1):
+            n = counts[some]
+            entry = np.arange(n.sum()) + np.repeat(first[some] - (np.cumsum(n) - n), n)
+            place = np.repeat(at[likely[some]], n)
+            parts.append(_joined(owner[place] * len(self.ids) + self.item[entry], place, self.at[entry], np.ones(len(place), np.int64)))
+        key, place, start, size = _joined(*map(np.concatenate, zip(*parts, strict=True))) if len(parts) > 1 else parts[0]
+        edges = np.flatnonzero(np.diff(key, prepend=-1, append=-1)).tolist() if len(key) else []
+        for a, b in zip(edges, edges[1:]):
+            text, item = divmod(int(key[a]), len(self.ids))
             words = int(self.words[item])
-            matched, tiles = tile(place[some], start[some], words)
+            matched, tiles = tile(place[a:b], start[a:b], size[a:b], words)
             if matched >= coverage * words:
                 found[text].append((self.ids[item], words, matched, tiles))
         return found
 
 
-def tile(place: np.ndarray, start: np.ndarray, words: int) -> tuple[int, int]:
-    """Words of an item under tiles, and the number of tiles.  The common runs of TILE_WORDS
-    words lie at ``place`` in the text and ``start`` in the item, sorted by their difference
-    and then by ``start``."""
-    breaks = np.flatnonzero((np.diff(start) != 1) | (np.diff(place) != 1)) + 1
-    firsts, sizes = np.concatenate([[0], breaks]), np.diff(np.concatenate([[0], breaks, [len(start)]])) + TILE_WORDS - 1
+def _joined(key: np.ndarray, place: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of the same key that go on in each other, as one; sorted by key."""
+    order = np.lexsort((start, place - start, key))
+    key, place, start, size = key[order], place[order], start[order], size[order]
+    new = (np.diff(key) != 0) | (np.diff(place - start) != 0) | (start[1:] != start[:-1] + size[:-1])
+    heads = np.flatnonzero(np.append(True, new)[:len(key)])
+    return key[heads], place[heads], start[heads], np.add.reduceat(size, heads) if len(heads) else size
+
+
+def tile(place: np.ndarray, start: np.ndarray, size: np.ndarray, words: int) -> tuple[int, int]:
+    """Words of an item under tiles, and the number of tiles.  The common runs of ``size`` tiles'
+    starts lie at ``place`` in the text and ``start`` in the item."""
+    order = np.lexsort((start, place, -size))
+    place, start, size = place[order], start[order], size[order] + TILE_WORDS - 1
     free, used = np.ones(words, bool), set()
-    waiting = [(-int(n), int(place[i]), int(start[i])) for i, n in zip(firsts, sizes, strict=True)]
-    heapq.heapify(waiting)
-    tiles = 0
-    while waiting and words - (matched := words - int(free.sum())) >= TILE_WORDS:
-        n, p, s = heapq.heappop(waiting)
+    waiting: list[tuple[int, int, int]] = []  # what is left of runs that were partly covered
+    at = tiles = 0
+    while (at < len(size) or waiting) and free.sum() >= TILE_WORDS:
+        if at < len(size) and (not waiting or (-size[at], place[at], start[at]) < waiting[0]):
+            n, p, s = -int(size[at]), int(place[at]), int(start[at])
+            at += 1
+        else:
+            n, p, s = heapq.heappop(waiting)
         open_ = [free[s + i] and p + i not in used for i in range(-n)]
         if all(open_):
             free[s:s - n] = False
             used.update(range(p, p - n))
             tiles += 1
+            # Runs without a tile's length of free words have nothing to add.
+            room = np.append(0, np.cumsum(free))
+            room = np.append(0, np.cumsum(room[TILE_WORDS:] - room[:-TILE_WORDS] == TILE_WORDS))
+            useful = room[start[at:] + size[at:] - TILE_WORDS + 1] > room[start[at:]]
+            place, start, size, at = place[at:][useful], start[at:][useful], size[at:][useful], 0
             continue
         i = 0
-        while i < -n:  # what is left of it waits for its turn
+        while i < -n:
             j = i
             while j < -n and open_[j]:
                 j += 1

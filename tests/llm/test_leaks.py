@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -39,7 +40,29 @@ def test_tiles_match_plain_comparison():
         ti, ii = np.array([names[c] for c in text]), np.array([names[c] for c in item])
         common = [(p - s, s, p) for p in range(len(ti) - 4) for s in range(len(ii) - 4) if (ti[p:p + 5] == ii[s:s + 5]).all()]
         _, start, place = np.array(sorted(common)).T
-        assert leaks.tile(place, start, len(item))[0] == greedy(text, item)
+        one = np.ones(len(place), np.int64)
+        key, place, start, size = leaks._joined(one, place, start, one)
+        assert size.sum() == len(common) and leaks.tile(place, start, size, len(item))[0] == greedy(text, item)
+
+
+def test_matches_looked_at_in_parts(monkeypatch):
+    """Texts and items of few different words match in very many places."""
+    items = [(i, " ".join(rng.choices("ab", k=30))) for i in range(3)] + [(3, "a " * 30)]
+    texts = [leaks.plain(" ".join(rng.choices("ab", k=n))) for n in (0, 4, 60, 300)] + [b"a " * 5000]
+    whole = leaks.Items(items).find(texts, leaks.WordHashes(), 0.3)
+    monkeypatch.setattr(leaks, "_MATCHES", 40)
+    assert leaks.Items(items).find(texts, leaks.WordHashes(), 0.3) == whole
+    assert whole[0] == whole[1] == [] and (3, 30, 30, 1) in whole[4]
+
+
+def test_memory_for_a_repetitive_text():
+    """One word repeated 300,000 times matches an item of 100 such words in 29 million places."""
+    items, text, hashed = leaks.Items([(1, "same " * 100)]), b"same " * 300_000, leaks.WordHashes()
+    tracemalloc.start()
+    assert items.find([text], hashed, 0.8) == [[(1, 100, 100, 1)]]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
 
 
 def test_texts(spark):
