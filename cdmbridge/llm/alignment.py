@@ -21,18 +21,16 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cdmbridge.llm import sums
 from cdmbridge.llm.counts import byte_letters
 from cdmbridge.llm.storage import stored
 
 TABLE_PAIRS = 4_000_000
-_FAN = 16  # vectors added at once
-_SLICE = 1 << 16  # places of a vector in one row
 _WORDS = 400_000  # remembered by a process
 _CHARS = 4 << 20  # of texts aligned together
 _HELD_PAIRS = 2_000_000
@@ -255,20 +253,6 @@ def _linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "pair bigint, docs bigint")
 
 
-def _tree_sum(vectors: DataFrame, nodes: int) -> DataFrame:
-    """The sums of the vectors (node, slice, counts) of ``nodes`` nodes, a few nodes at a time."""
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(v.as_py(), "<i8") for v in table["counts"]], axis=0)
-        return pa.table({"node": [key[0].as_py()], "slice": [key[1].as_py()], "counts": [total.tobytes()]}, vectors_schema)
-
-    vectors_schema = pa.schema([("node", pa.int32()), ("slice", pa.int32()), ("counts", pa.binary())])
-    while nodes > 1:
-        nodes = -(-nodes // _FAN)
-        vectors = (vectors.withColumn("node", F.floor(F.col("node") / _FAN).cast("int"))
-                   .groupBy("node", "slice").applyInArrow(add, "node int, slice int, counts binary"))
-    return vectors
-
-
 def pair_counts(linked: DataFrame, second: int, tables: int, table: int) -> PairCounts:
     """The counts of those pairs of ``linked`` (pair, docs) that belong to a table."""
     own = linked.filter(F.floor(F.col("pair") / second) % tables == table)
@@ -277,18 +261,14 @@ def pair_counts(linked: DataFrame, second: int, tables: int, table: int) -> Pair
     sent = linked.sparkSession.sparkContext.broadcast(places)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(-(-sent.value.size // _SLICE) * _SLICE, np.int64)
+        total = np.zeros(sent.value.size, np.int64)
         for batch in batches:
             np.add.at(total, sent.value.places(batch["pair"].to_numpy()), batch["docs"].to_numpy())
-        node, rows = TaskContext.get().partitionId(), total.reshape(-1, _SLICE)
-        for i in np.flatnonzero(rows.any(axis=1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([node], pa.int32()), pa.array([i], pa.int32()), pa.array([rows[i].tobytes()])],
-                                             ["node", "slice", "counts"])
-
-    counts = np.zeros(-(-len(keys) // _SLICE) * _SLICE, np.int64)
-    vectors = own.mapInArrow(count, "node int, slice int, counts binary")
-    for row in _tree_sum(vectors, own.rdd.getNumPartitions()).toLocalIterator():
-        counts[row["slice"] * _SLICE:(row["slice"] + 1) * _SLICE] = np.frombuffer(row["counts"], "<i8")
+        yield from sums.sliced(total)
+
+    counts = np.zeros(-(-len(keys) // sums.SLICE) * sums.SLICE, np.int64)
+    for row in sums.summed(own.mapInArrow(count, sums.VECTORS), own.rdd.getNumPartitions()).toLocalIterator():
+        counts[row["slice"] * sums.SLICE:(row["slice"] + 1) * sums.SLICE] = np.frombuffer(row["counts"], "<i8")
     return PairCounts(places, keys, counts[:len(keys)], second)
 
 
@@ -317,9 +297,9 @@ def align_documents(docs: DataFrame, first: str, second: str, table_pairs: int =
             words_of = aligner(first, second)
             for batch in _slices(batches):
                 words, sizes = words_of.encode(batch["text"].to_pylist())
-                sums = lambda values: np.diff(np.append(0, np.cumsum(values[words]))[np.append(0, np.cumsum(sizes))])
+                total = lambda values: np.diff(np.append(0, np.cumsum(values[words]))[np.append(0, np.cumsum(sizes))])
                 scores = words_of.score(sent.value)
-                best, count = (pa.array(sums(scores[:, i]) + batch[c].to_numpy()) for i, c in enumerate(("n_best", "count_sum")))
+                best, count = (pa.array(total(scores[:, i]) + batch[c].to_numpy()) for i, c in enumerate(("n_best", "count_sum")))
                 if not last:
                     yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], best, count], batch.schema.names)
                     continue
@@ -327,7 +307,7 @@ def align_documents(docs: DataFrame, first: str, second: str, table_pairs: int =
                 texts = ["".join(shown[a:b])[:-1] for a, b in zip([0, *ends], ends)]
                 digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], *[pa.array(sums(words_of.sizes[:, i])) for i in range(4)], best, count, pa.array(digests, pa.string())],
+                    [batch["doc_id"], *[pa.array(total(words_of.sizes[:, i])) for i in range(4)], best, count, pa.array(digests, pa.string())],
                     [c.split(" ")[0] for c in RESULT.split(", ")])
 
         return score

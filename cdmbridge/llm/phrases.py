@@ -13,6 +13,7 @@ passes over the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdmbridge.llm import sums
 from cdmbridge.llm.storage import stored
 from cdmbridge.operators import assign_ids
 
@@ -87,8 +89,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def _bytes(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Rows of numbers as bytes; row i ends before number ``ends[i]``."""
+    offsets = np.append(0, ends).astype(np.int64) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(numbers.astype("<i4"))]).cast(pa.binary())
+
+
+def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All rows' numbers, and where each row ends."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
+    return np.frombuffer(column.buffers()[2] or b"", "<i4")[offsets[0]:offsets[-1]], offsets[1:] - offsets[0]
+
+
 def numbered_texts(texts: DataFrame, words: DataFrame, block: int = VOCABULARY_WORDS) -> DataFrame:
-    """The texts (lang, text) as arrays ``ids`` of word numbers, for ``words`` (lang, word, id) with
+    """The texts (lang, text) as word numbers ``ids`` (four bytes each), for ``words`` (lang, word, id) with
     dense ids from 0.  Between two pieces stands -1, and so it does for a word that isn't listed."""
     rows, total = texts, words.count()
 
@@ -106,13 +121,12 @@ def numbered_texts(texts: DataFrame, words: DataFrame, block: int = VOCABULARY_W
                 placed = np.full(len(ids) + int(begins.sum()), -1, np.int32)
                 placed[np.arange(len(ids)) + np.cumsum(begins)] = ids
                 if "ids" in batch.schema.names:  # numbers from the blocks before
-                    placed = np.maximum(placed, batch["ids"].flatten().to_numpy())
-                ends = np.cumsum(np.bincount(owner, 1 + begins, batch.num_rows)).astype(np.int32)
-                arrays = pa.ListArray.from_arrays(np.append(np.int32(0), ends), placed)
+                    placed = np.maximum(placed, _numbers(batch["ids"])[0])
+                arrays = _bytes(placed, np.cumsum(np.bincount(owner, 1 + begins, batch.num_rows)))
                 yield (pa.RecordBatch.from_arrays([arrays], ["ids"]) if last else
                        pa.RecordBatch.from_arrays([batch["lang"], batch["text"], arrays], ["lang", "text", "ids"]))
 
-        return number, "ids array<int>" if last else "lang string, text string, ids array<int>"
+        return number, "ids binary" if last else "lang string, text string, ids binary"
 
     for start in range(0, max(total, 1), block):
         rows = stored(rows.mapInArrow(*numbering(start)), "numbered-texts")
@@ -165,17 +179,21 @@ class Trie:
         return at, self.accepts[state]
 
 
-def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each batch with its word numbers and the numbers of the phrases found at every word, both
-    with -1 at the end of each row."""
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word numbers and the numbers of the phrases found at every word (of one-word phrases, if there
+    are no others), both with -1 at the end of each row, and the places of these ends."""
     for batch in batches:
-        size = np.cumsum(pc.list_value_length(batch["ids"]).to_numpy(), dtype=np.int64)
+        if not batch.num_rows:
+            continue
+        ids, size = _numbers(batch["ids"])
+        found = _numbers(batch["found"])[0] if "found" in batch.schema.names else ids
         cuts = np.flatnonzero(np.diff(size // _PLACES, prepend=0)).tolist()
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:
-                some = batch.slice(a, b - a)
-                ends = size[a:b] - (size[a - 1] if a else 0)
-                yield some, *[np.insert(some[c].flatten().to_numpy(), ends, -1) for c in ("ids", "found")]
+                start = size[a - 1] if a else 0
+                ends = size[a:b] - start
+                own = [np.insert(x[start:size[b - 1]], ends, -1) for x in (ids, found)]
+                yield *own, ends + np.arange(len(ends))
 
 
 def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -190,20 +208,36 @@ def candidates(rows: DataFrame, length: int, min_count: int, vocabulary: int, bi
         return at, found[at].astype(np.int64) * vocabulary + ids[at + length - 1]
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, found in _arrays(batches):
-            hit, n = np.unique(_bucket(keys(ids, found)[1], bits), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(n)], ["bucket", "n"])
-
-    full = rows.mapInArrow(buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    parts = full.groupBy(F.bitmap_bucket_number(F.col("bucket") + 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bucket") + 1)).alias("bits"))
-    bitmap = np.zeros(max(1, (1 << bits) >> 15) * 4096, np.uint8)
+        for ids, found, _ in _arrays(batches):
+            hit = np.sort(_bucket(keys(ids, found)[1], bits))
+            # More than min_count of one bucket don't change whether it is frequent.
+            hit = hit[np.append(np.ones(min(min_count, len(hit)), bool), hit[min_count:] != hit[:-min_count])]
+            if len(hit):
+                edges = np.flatnonzero(np.diff(hit >> 16, prepend=-1, append=-1))
+                low = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((2 * edges).astype(np.int32)),
+                                                                          pa.py_buffer(hit.astype("<u2"))])
+                yield pa.RecordBatch.from_arrays([pa.array(hit[edges[:-1]] >> 16, pa.int32()), low], ["part", "hits"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, hits in zip(batch["part"].to_pylist(), batch["hits"].to_pylist(), strict=True):
+                if part not in held:
+                    held[part] = np.zeros(1 << 16, np.int64)
+                np.add.at(held[part], np.frombuffer(hits, "<u2"), 1)
+        for part, n in held.items():
+            packed = np.packbits(n >= min_count, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["part", "bits"])
+
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 << max(0, bits - 22))
+    parts = rows.mapInArrow(buckets, "part int, hits binary").repartition(tasks, "part").mapInArrow(frequent, "part int, bits binary")
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
     for part, held in parts.toLocalIterator():
-        bitmap[(part - 1) * 4096:part * 4096] = np.frombuffer(held, np.uint8)
+        bitmap[part << 13:(part + 1) << 13] = np.frombuffer(held, np.uint8)
     sent = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, found in _arrays(batches):
+        for ids, found, _ in _arrays(batches):
             at, key = keys(ids, found)
             bucket = _bucket(key, bits)
             some = np.flatnonzero(sent.value[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
@@ -218,33 +252,36 @@ def _matrix(phrases: DataFrame, length: int) -> np.ndarray:
     return phrases.select("phrase").toArrow()["phrase"].combine_chunks().flatten().to_numpy().reshape(-1, length)
 
 
-def counted(rows: DataFrame, listed: DataFrame, length: int, block: int = TRIE_PHRASES) -> DataFrame:
-    """(phrase, n): how often each of the phrases ``listed`` occurs in ``rows``."""
-    def counting(part: int):
+def counted(rows: DataFrame, listed: DataFrame, length: int, min_count: int, block: int = TRIE_PHRASES) -> DataFrame:
+    """(phrase, n) for those of the phrases ``listed`` that occur ``min_count`` times or more in ``rows``."""
+    def counting(part: int) -> DataFrame:
         phrases = _matrix(listed.filter(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == part), length)
         sent = rows.sparkSession.sparkContext.broadcast((phrases, Trie(phrases)))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases, trie = sent.value
             total = np.zeros(len(phrases), np.int64)
-            for _, ids, _ in _arrays(batches):
+            for ids, _, _ in _arrays(batches):
                 total += np.bincount(trie.find(ids)[1], minlength=len(phrases))
-            some = np.flatnonzero(total)
-            held = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, phrases[some].ravel())
-            yield pa.RecordBatch.from_arrays([held, pa.array(total[some])], ["phrase", "n"])
+            yield from sums.sliced(total)
+
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                    n = np.frombuffer(counts, "<i8")
+                    some = np.flatnonzero(n >= min_count)
+                    held = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, sent.value[0][i * sums.SLICE + some].ravel())
+                    yield pa.RecordBatch.from_arrays([held, pa.array(n[some])], ["phrase", "n"])
 
-        return rows.mapInArrow(count, f"{_PHRASE}, n bigint")
+        return sums.summed(rows.mapInArrow(count, sums.VECTORS), rows.rdd.getNumPartitions()).mapInArrow(spell, f"{_PHRASE}, n bigint")
 
     blocks = -(-listed.count() // block) or 1
-    shards = counting(0)
-    for part in range(1, blocks):
-        shards = shards.unionByName(counting(part))
-    return shards.groupBy("phrase").agg(F.sum("n").alias("n"))
+    return reduce(DataFrame.unionByName, map(counting, range(blocks)))
 
 
 def located(rows: DataFrame, frequent: DataFrame, length: int, block: int = TRIE_PHRASES) -> DataFrame:
     """``rows`` (ids) with ``found``: the number of the phrase of ``frequent`` that begins at each word, or -1."""
-    numbered = assign_ids(frequent.select("phrase"), "phrase", id_col="number")
+    numbered = stored(assign_ids(frequent.select("phrase"), "phrase", id_col="number"), "numbered-phrases")
     total = numbered.count()
 
     def locating(start: int):
@@ -252,18 +289,17 @@ def located(rows: DataFrame, frequent: DataFrame, length: int, block: int = TRIE
         sent = rows.sparkSession.sparkContext.broadcast(Trie(_matrix(own, length)))
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, ids, found in _arrays(batches):
+            for ids, found, ends in _arrays(batches):
                 at, which = sent.value.find(ids)
                 found = found.copy() if start else np.full(len(ids), -1, np.int32)
                 found[at] = which + start
-                ends = np.cumsum(pc.list_value_length(batch["ids"]).to_numpy() + 1) - 1
-                held = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))).astype(np.int32), np.delete(found, ends))
-                yield pa.RecordBatch.from_arrays([batch["ids"], held], ["ids", "found"])
+                yield pa.RecordBatch.from_arrays([_bytes(np.delete(x, ends), ends - np.arange(len(ends))) for x in (ids, found)], ["ids", "found"])
 
         return locate
 
     for start in range(0, max(total, 1), block):
-        rows = stored(rows.mapInArrow(locating(start), "ids array<int>, found array<int>"), "located-phrases")
+        # Finding one block's phrases again takes less than storing where they are.
+        rows = (stored(rows, "located-phrases") if start else rows).mapInArrow(locating(start), "ids binary, found binary")
     return rows
 
 
@@ -304,15 +340,15 @@ def collocations(texts: DataFrame, top: int, min_count: int = MIN_COUNT, max_wor
     sizes = all_words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = assign_ids(all_words.filter(F.col("n") >= min_count), "lang", ["word"]).withColumn("id", (F.col("id") - 1).cast("int"))
     vocabulary, total = words.count(), sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = numbered_texts(texts, words, vocabulary_block).withColumn("found", F.col("ids"))
+    texts = rows = numbered_texts(texts, words, vocabulary_block)
     bits = min(max(int(total).bit_length(), 16), _MOST_BITS)
     phrases = None
     for length in range(2, max_words + 1):
         listed = stored(candidates(rows, length, min_count, max(vocabulary, 1), bits), "phrase-candidates")
-        level = stored(counted(rows, listed, length, trie_block).filter(F.col("n") >= min_count), "phrase-counts")
+        level = stored(counted(texts, listed, length, min_count, trie_block), "phrase-counts")
         phrases = level if phrases is None else phrases.unionByName(level)
         if length < max_words:
-            rows = located(rows, level, length, trie_block)
+            rows = located(texts, level, length, trie_block)
     counts = phrases.unionByName(words.select(F.array("id").alias("phrase"), "n"))
     best = _scored(_uncovered(phrases, percent), counts)
     spelled = best.select("phrase", F.posexplode("phrase").alias("at", "id")).join(words.select("id", "lang", "word"), "id")
