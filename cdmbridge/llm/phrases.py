@@ -31,7 +31,7 @@ COVERED_PERCENT = 50  # a phrase is dropped if a longer one has this share of it
 VOCABULARY_WORDS = 1_000_000  # sent at once
 TRIE_PHRASES = 4_000_000
 _BYTES = 4 << 20  # of texts taken together
-_PLACES = 1 << 20  # of words looked at together
+_PLACES = 1 << 19  # of words looked at together
 _MOST_BITS = 30  # of the bitmap of frequent buckets
 _PHRASE = "phrase array<int>"
 
@@ -298,8 +298,7 @@ def located(rows: DataFrame, frequent: DataFrame, length: int, block: int = TRIE
         return locate
 
     for start in range(0, max(total, 1), block):
-        # Finding one block's phrases again takes less than storing where they are.
-        rows = (stored(rows, "located-phrases") if start else rows).mapInArrow(locating(start), "ids binary, found binary")
+        rows = stored(rows.mapInArrow(locating(start), "ids binary, found binary"), "located-phrases")
     return rows
 
 
