@@ -232,7 +232,7 @@ def candidates(rows: DataFrame, length: int, min_count: int, vocabulary: int, bi
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 << max(0, bits - 22))
     parts = rows.mapInArrow(buckets, "part int, hits binary").repartition(tasks, "part").mapInArrow(frequent, "part int, bits binary")
     bitmap = np.zeros(1 << (bits - 3), np.uint8)
-    for part, held in parts.toLocalIterator():
+    for part, held in parts.collect():
         bitmap[part << 13:(part + 1) << 13] = np.frombuffer(held, np.uint8)
     sent = rows.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -256,13 +256,12 @@ def counted(rows: DataFrame, listed: DataFrame, length: int, min_count: int, blo
     """(phrase, n) for those of the phrases ``listed`` that occur ``min_count`` times or more in ``rows``."""
     def counting(part: int) -> DataFrame:
         phrases = _matrix(listed.filter(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == part), length)
-        sent = rows.sparkSession.sparkContext.broadcast((phrases, Trie(phrases)))
+        trie, spelling = map(rows.sparkSession.sparkContext.broadcast, (Trie(phrases), phrases))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            phrases, trie = sent.value
-            total = np.zeros(len(phrases), np.int64)
+            total = np.zeros(size, np.int64)
             for ids, _, _ in _arrays(batches):
-                total += np.bincount(trie.find(ids)[1], minlength=len(phrases))
+                total += np.bincount(trie.value.find(ids)[1], minlength=size)
             yield from sums.sliced(total)
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,10 +269,13 @@ def counted(rows: DataFrame, listed: DataFrame, length: int, min_count: int, blo
                 for i, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
                     n = np.frombuffer(counts, "<i8")
                     some = np.flatnonzero(n >= min_count)
-                    held = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, sent.value[0][i * sums.SLICE + some].ravel())
+                    held = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, spelling.value[i * sums.SLICE + some].ravel())
                     yield pa.RecordBatch.from_arrays([held, pa.array(n[some])], ["phrase", "n"])
 
-        return sums.summed(rows.mapInArrow(count, sums.VECTORS), rows.rdd.getNumPartitions()).mapInArrow(spell, f"{_PHRASE}, n bigint")
+        size = len(phrases)
+        # Stored in between, so that no task needs two Python workers.
+        total = stored(sums.summed(rows.mapInArrow(count, sums.VECTORS), rows.rdd.getNumPartitions()), "phrase-vectors")
+        return total.mapInArrow(spell, f"{_PHRASE}, n bigint")
 
     blocks = -(-listed.count() // block) or 1
     return reduce(DataFrame.unionByName, map(counting, range(blocks)))
