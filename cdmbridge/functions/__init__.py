@@ -3,11 +3,10 @@
 from cdmbridge.functions.columns import (
     DECIMAL,
     as_text,
-    first_lowest,
     midnight,
     null,
     parse_decimal,
     practice_of,
 )
 
-__all__ = ["DECIMAL", "as_text", "first_lowest", "midnight", "null", "parse_decimal", "practice_of"]
+__all__ = ["DECIMAL", "as_text", "midnight", "null", "parse_decimal", "practice_of"]

@@ -413,6 +413,20 @@ def sequence_symmetry(spark: SparkSession, folder: str) -> DataFrame:
     return studies.sequence_symmetry(rolled, conv.events("condition_occurrence"))
 
 
+def therapy_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the year after starting a drug ingredient each person's prescriptions covered."""
+    conv = _conv(spark, folder)
+    exposures = domains.ROUTES["drug_exposure"](conv.distinct_stem())
+    return studies.therapy_adherence(vocabulary.rollup_to_ingredient(exposures, conv.ingredient_links), conv.src.patient)
+
+
+def concept_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and people of every concept in the event tables, alone and with all descendants."""
+    conv = _conv(spark, folder)
+    routed = [d for names in settings.ROUTED_DOMAINS.values() for d in names]
+    return studies.concept_counts(conv.distinct_stem().filter(F.col("domain_id").isin(routed)), conv.concept_ancestor)
+
+
 # -- releases ------------------------------------------------------------------------------
 def publish_cdm(spark: SparkSession, folder: str) -> DataFrame:
     """Write every release table (into a folder under ``spark.checkpoint.dir`` named for

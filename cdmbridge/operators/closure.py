@@ -3,8 +3,11 @@
 Each round joins the pairs reachable by walks of exactly k edges with the edges,
 giving walks of k + 1 edges.  Each round's pairs are checkpointed, so lineage stays
 short however deep the graph is.  On an acyclic graph the loop ends when the
-frontier is empty, and the longest walk between two nodes is their longest path.  A
-graph with a cycle is walked along simple paths only, which also ends.
+frontier is empty, and the longest walk between two nodes is their longest path.
+
+In a graph with cycles, nodes that reach each other form a group.  A path never returns
+to a group it has left, so paths are listed only within groups; between them, the
+fewest and most edges add up as they do without cycles.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
     A round is one checkpointed join plus two reads of its result (is it empty, does
     it hold a pair (x, x)).  On an acyclic graph every walk is a simple path, so the
     rounds need only the distinct pairs reached at each length.  When a pair (x, x)
-    shows a cycle, the paths are followed with the set of nodes they visited instead
-    (:func:`_simple_path_levels`).  The rounds are united once at the end.
+    shows a cycle, :func:`_levels_with_cycles` starts anew.  The rounds are united once
+    at the end.  An edge from a node to itself lies on no simple path.
     """
     step = edges.select(F.col(child).alias("_via"), F.col(parent).alias("ancestor")).distinct().checkpoint()
     frontier = step.select(F.col("_via").alias("descendant"), "ancestor")
@@ -34,7 +37,7 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
         if nxt.isEmpty():
             break
         if not nxt.filter(F.col("descendant") == F.col("ancestor")).isEmpty():
-            return _summarise(_simple_path_levels(step))
+            return _levels_with_cycles(step)
         rounds.append(nxt.select("descendant", "ancestor", F.lit(level).alias("level")))
         frontier = nxt
     return _summarise(_union(rounds))
@@ -59,6 +62,39 @@ def descendants(edges: DataFrame, roots: DataFrame, child: str = "child", parent
     return found
 
 
+def _levels_with_cycles(step: DataFrame) -> DataFrame:
+    """The result of :func:`transitive_closure` for edges (``_via``, ``ancestor``) with cycles."""
+    edge = ["_via", "ancestor"]
+    step = step.filter(F.col("_via") != F.col("ancestor"))
+    between = step.select("_via").intersect(step.select("ancestor"))  # only these can lie on a cycle
+    below = descendants(step, between, *edge)
+    back = below.select(F.col("descendant").alias("ancestor"), F.col("root").alias("_via"))
+    mutual = below.select(F.col("descendant").alias("_via"), F.col("root").alias("ancestor")).join(back, edge, "left_semi")
+    inner = step.join(mutual, edge, "left_semi").checkpoint()
+    crossing = step.join(inner, edge, "left_anti").select(*edge, F.lit(1).alias("min_levels"), F.lit(1).alias("max_levels"))
+    within = _summarise(_simple_path_levels(inner)).checkpoint()
+
+    def then(first: DataFrame, second: DataFrame) -> DataFrame:
+        """Paths of ``first`` that go on with one of ``second``."""
+        ends = second.select(F.col(second.columns[0]).alias("_at"), F.col("ancestor").alias("_to"),
+                             F.col("min_levels").alias("_min"), F.col("max_levels").alias("_max"))
+        return first.join(ends, F.col("ancestor") == F.col("_at")).groupBy(first.columns[0], F.col("_to").alias("ancestor")).agg(
+            F.min(F.col("min_levels") + F.col("_min")).alias("min_levels"), F.max(F.col("max_levels") + F.col("_max")).alias("max_levels"))
+
+    # One edge to another group, and from there perhaps a path within it.
+    hops = _widest(crossing.unionByName(then(crossing, within))).checkpoint()
+    frontier = _widest(hops.withColumnRenamed("_via", "descendant").unionByName(then(within, hops))).checkpoint()
+    rounds = [within]
+    while not frontier.isEmpty():
+        rounds.append(frontier)
+        frontier = then(frontier, hops).checkpoint()
+    return _widest(_union(rounds))
+
+
+def _widest(levels: DataFrame) -> DataFrame:
+    return levels.groupBy(*levels.columns[:2]).agg(F.min("min_levels").alias("min_levels"), F.max("max_levels").alias("max_levels"))
+
+
 def _simple_path_levels(step: DataFrame) -> DataFrame:
     """(descendant, ancestor, level) for every simple path, found by extending paths
     only to nodes they have not visited.  Paths that visited the same set of nodes

@@ -14,12 +14,21 @@ into the order columns and the rest of the row.  The sorted rows are checkpointe
 That is one sort, one narrow count and one narrow projection.  The ids equal
 ``row_number() OVER (ORDER BY person, order..., every other column NULLS LAST)``, and a
 lost executor cannot change them: its partitions are re-read from the checkpoint.
+
+A person's previous row is the row before in the sorted order.  Only a partition's first
+row needs to know more: the last person of the partition before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in the low 33 bits
 
@@ -41,8 +50,7 @@ def assign_ids(
     then ``order``, then every other column.
 
     ``previous_col`` adds the id of the same person's previous row (NULL for the
-    person's first row).  It is found by a ``lag`` over the person's rows before the
-    sort, so use it only where rows per person are bounded, as on person-day tables.
+    person's first row).
 
     ``distinct`` numbers the distinct rows.  Copies are combined map-side before
     their shuffle, so even a group of copies holding a large share of the rows costs
@@ -51,28 +59,46 @@ def assign_ids(
     order = list(order or [])
     columns = df.columns
     key = _sort_key(df, person, order)
-    if previous_col is not None:
-        by_person = Window.partitionBy(person).orderBy(*key[1:])
-        df = df.withColumn("_has_previous", F.lag(F.lit(True)).over(by_person).isNotNull())
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         raise RuntimeError("assign_ids needs spark.checkpoint.dir (a folder every executor can reach)")
     if distinct:
         df = df.distinct()
     ordered = df.orderBy(*key).checkpoint()
-    counts = dict(ordered.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    if not counts:
-        out = ordered.withColumn(id_col, F.lit(None).cast("bigint"))
-    else:
-        offsets, total = [], 0
-        for p in range(max(counts) + 1):
-            offsets.append(total)
-            total += counts.get(p, 0)
-        part = F.spark_partition_id()
-        position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _POSITION_BITS)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part + 1)
-        out = ordered.withColumn(id_col, offset + position + 1)
-    extra = []
-    if previous_col is not None:
-        extra = [F.when(F.col("_has_previous"), F.col(id_col) - 1).alias(previous_col)]
-    return out.select(id_col, *columns, *extra)
+    # The sort puts NULL last, and so does the highest of these pairs.
+    last = F.max(F.struct(F.col(person).isNull(), F.col(person))) if previous_col is not None else F.lit(None)
+    ends = {p: (n, end) for p, n, end in ordered.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)), last).collect()}
+    if not ends:
+        return ordered.select(F.lit(None).cast("bigint").alias(id_col), *columns,
+                              *[F.lit(None).cast("bigint").alias(c) for c in [previous_col] if c is not None])
+    offsets, before, total, end = [], [], 0, None
+    for p in range(max(ends) + 1):
+        offsets.append(total)
+        before.append(end)
+        if p in ends:
+            total, end = total + ends[p][0], ends[p][1]
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _POSITION_BITS)
+    # One text, which the optimizer turns into an array, however many partitions there are.
+    offset = F.element_at(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>"), part + 1)
+    out = ordered.select((offset + position + 1).alias(id_col), *columns)
+    return out if previous_col is None else _with_previous(out, person, previous_col, [end and end[1:] for end in before])
+
+
+def _with_previous(numbered: DataFrame, person: str, previous_col: str, before: list[tuple | None]) -> DataFrame:
+    """Add the id before (the first column is the id) to rows whose person is that of the row before.
+    ``before`` has the last person before each partition."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = before[TaskContext.get().partitionId()]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            people = batch[person]
+            above = pa.concat_arrays([pa.array(last or [None], people.type), people.slice(0, len(people) - 1)])
+            same = pc.or_(pc.fill_null(pc.equal(people, above), False), pc.and_(people.is_null(), above.is_null()))
+            first = pa.concat_arrays([pa.array([last is None]), pa.nulls(len(people) - 1, pa.bool_()).fill_null(False)])
+            previous = pc.if_else(pc.and_not(same, first), pc.subtract(batch.column(0), 1), None)
+            last = (people[-1].as_py(),)
+            yield pa.RecordBatch.from_arrays([*batch.columns, previous], [*batch.schema.names, previous_col])
+
+    return numbered.mapInArrow(link, StructType([*numbered.schema.fields, StructField(previous_col, LongType())]))

@@ -180,6 +180,10 @@ class Conversion:
         of its domains are joined to the visit days."""
         return domains.ROUTES[table](stem.stem_rows(self._feeds(), self.visit_days))
 
+    def distinct_stem(self) -> DataFrame:
+        """The stem's rows without ids: for counts, which need no order."""
+        return stem.stem_rows(self._feeds(), self.visit_days).distinct()
+
     def routed(self, table: str) -> DataFrame:
         return domains.ROUTES[table](self.stem)
 

@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cdmbridge.plans import domains, eras, vocabulary
 from cdmbridge.plans.conversion import Conversion
@@ -82,6 +83,12 @@ def is_complete(spark: SparkSession, out: str) -> bool:
         (F.col("run_id") == latest[0]) & (F.col("table_name") == RELEASE_MARK)).isEmpty()
 
 
+def stem_schema(spark: SparkSession) -> StructType:
+    """The stem's columns as written, with the one that partitions it last."""
+    rest = [c for c in STEM_COLUMNS if c != "domain_id"]
+    return spark.range(0).select("id", *stem_row()).select("id", *rest, "domain_id").schema
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the calling run has made."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -137,8 +144,7 @@ class Release:
         schema from, so the stem's schema is given."""
         reader = self.spark.read
         if name == STEM_FOLDER:
-            rest = [c for c in STEM_COLUMNS if c != "domain_id"]
-            reader = reader.schema(self.spark.range(0).select("id", *stem_row()).select("id", *rest, "domain_id").schema)
+            reader = reader.schema(stem_schema(self.spark))
         return reader.parquet(self.path(name))
 
     def run_tables_only(self) -> None:
@@ -222,16 +228,29 @@ def publish_by_chunks(conv: Conversion, out: str, chunks: int, resume: bool = Fa
     ``id * chunks + chunk`` so they stay unique, and the tables that do not depend
     on people are written once.  Code maps and prescription lengths are made once over the
     whole extract, and every chunk sees all consultations, as an event may name one of
-    another person.  ``resume`` continues an unfinished run over the same extract."""
+    another person.  ``resume`` continues an unfinished run over the same extract.
+
+    Chunks left by an earlier release with more of them are emptied.  The release as a
+    whole is complete (:func:`is_complete`) once all its parts are."""
     out = out.rstrip("/")
+    spark, whole = conv.spark, Release(conv, out, resume=resume)
     people_tables = [t for t in RELEASE_TABLES if t not in SHARED_TABLES]
     for chunk in range(chunks):
+        if f"{chunk} of {chunks}" in whole.done:
+            continue
         sources = conv.src.filtered(lambda _name, c=chunk: F.col("patid") % chunks == c, whole=("consultation",))
         part = Conversion(sources, conv.cfg, shared=conv)
         Release(part, f"{out}/chunk={chunk}", resume=resume, tables=people_tables,
                 id_stride=chunks, id_offset=chunk).run()
+        whole.note(f"{chunk} of {chunks}")
     Release(conv, f"{out}/shared", resume=resume, tables=list(SHARED_TABLES)).run()
-    spark = conv.spark
+    old = chunks
+    while ledger_rows(spark, f"{out}/chunk={old}") is not None:
+        for t in [*people_tables, STEM_FOLDER]:
+            schema = stem_schema(spark) if t == STEM_FOLDER else spark.read.parquet(f"{out}/chunk=0/{t}").schema
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/chunk={old}/{t}")
+        old += 1
+    whole.finish()
     parts = []
     for t in RELEASE_TABLES:
         if t in SHARED_TABLES:

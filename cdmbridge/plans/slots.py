@@ -206,4 +206,5 @@ def additional_extract(decoded: DataFrame, consultation: DataFrame, persons: Dat
         F.coalesce(F.col("qualifier_source_value"), F.lit("")).alias("qualifier_source_value"),
         label.alias("data"), key.alias("source_value"),
     ).distinct().drop("consid")
-    return map_qualifiers(distinct).select(*EXTRACT_COLUMNS).orderBy("patid")
+    # Sorted by every column, so that a patient with very many rows is dealt to several tasks.
+    return map_qualifiers(distinct).select(*EXTRACT_COLUMNS).orderBy(*EXTRACT_COLUMNS)

@@ -1,14 +1,15 @@
-"""Measures over a converted extract: how often conditions newly occur, and whether they
-first appear after or before the first use of a drug.
+"""Measures over a converted extract: how often conditions newly occur, whether they first
+appear after or before the first use of a drug, how well prescriptions cover the time after
+a drug's first use, and how many records and people each concept has.
 
-Only the first date of each person and concept matters, so occurrences are reduced to it
-first (Spark combines them map-side).  What follows is bounded by the number of concepts
+For most of them only the first date of each person and concept matters, so occurrences are reduced
+to it first (Spark combines them map-side).  What follows is bounded by the number of concepts
 a person has, however many events there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmbridge.functions import practice_of
@@ -89,3 +90,50 @@ def sequence_symmetry(rolled: DataFrame, condition_occurrence: DataFrame, within
     counts = both.groupBy("ingredient_concept_id", "condition_concept_id").agg(
         F.count_if(apart > 0).alias("drug_first"), F.count_if(apart < 0).alias("condition_first"))
     return counts.withColumn("ratio", F.when(F.col("condition_first") > 0, F.col("drug_first") / F.col("condition_first")))
+
+
+def therapy_adherence(rolled: DataFrame, patient: DataFrame, follow_days: int = 365) -> DataFrame:
+    """For each person and drug ingredient: the share of the first ``follow_days`` days that
+    prescriptions cover.
+
+    ``rolled`` holds drug exposures by ingredient.  What an early refill leaves unused is carried
+    over: each supply begins when those before it have run out.  Exposures that supply no days
+    don't count.  Follow-up ends early with a transfer out or death, and people who aren't in
+    ``patient`` are followed to the end.  Exposures are summed by day first, so a key has at most
+    one row for each day.
+    """
+    keys = ["person_id", "ingredient_concept_id"]
+    start, days = F.col("drug_exposure_start_date"), F.date_diff("drug_exposure_end_date", "drug_exposure_start_date")
+    supplies = rolled.filter(days > 0).groupBy(*keys, start.alias("start")).agg(F.sum(days).alias("days"))
+    ends = patient.select(F.col("patid").alias("person_id"), F.least("tod", "deathdate").alias("left"))
+    # Supply i runs out at total(i) + max(start(j) - total(j - 1)) over all j up to i.
+    key = Window.partitionBy(*keys)
+    so_far = key.orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = supplies.join(ends, "person_id", "left").select(
+        *keys, "days", "left", F.unix_date("start").alias("start"), F.min("start").over(key).alias("first_date"),
+        F.sum("days").over(so_far).alias("total"))
+    runs = runs.select("*", (F.col("total") + F.max(F.col("start") + F.col("days") - F.col("total")).over(so_far)).alias("out"))
+    last = F.unix_date(F.least(F.date_add("first_date", follow_days - 1), "left"))
+    covered = F.greatest(F.lit(0), F.least(F.col("out"), last + 1) - (F.col("out") - F.col("days")))
+    found = runs.groupBy(*keys, "first_date").agg((F.first(last) - F.unix_date("first_date") + 1).cast("int").alias("days_followed"),
+                                                  F.sum(covered).cast("int").alias("days_covered"))
+    return found.filter(F.col("days_followed") > 0).withColumn("adherence", F.col("days_covered") / F.col("days_followed"))
+
+
+def concept_counts(rows: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """For each concept: its records and people, alone and together with all its descendants.
+
+    ``rows`` (person_id, concept_id) are records; those without a concept don't count.  They
+    are counted by person and concept before they meet the ``ancestors``, and a person who has
+    several descendants of a concept counts once.
+    """
+    used = rows.filter(F.col("concept_id") != 0).groupBy("concept_id", "person_id").agg(F.count(F.lit(1)).alias("total"))
+    above = ancestors.select(F.col("descendant_concept_id").alias("concept_id"), "ancestor_concept_id").distinct().filter(
+        "concept_id != ancestor_concept_id")
+    inherited = used.join(above, "concept_id").select(
+        F.col("ancestor_concept_id").alias("concept_id"), "person_id", "total", F.lit(0).cast("bigint").alias("own"))
+    people = used.withColumn("own", F.col("total")).unionByName(inherited).groupBy("concept_id", "person_id").agg(
+        F.sum("own").alias("own"), F.sum("total").alias("total"))
+    return people.groupBy("concept_id").agg(
+        F.sum("own").alias("record_count"), F.count(F.when(F.col("own") > 0, F.col("person_id"))).alias("person_count"),
+        F.sum("total").alias("total_record_count"), F.count("person_id").alias("total_person_count"))

@@ -127,14 +127,6 @@ def visit_detail(details: DataFrame, visits: DataFrame) -> DataFrame:
     return attach_visit(details, visits, "person_id", "visit_detail_start_date", "left")
 
 
-def build_visits(clinical: DataFrame, therapy: DataFrame, consultation: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(visit_detail, visit_occurrence) from the clinical and therapy feeds."""
-    tuples = detail_rows(event_days(clinical, therapy), consultation)
-    details = visit_detail_base(tuples)
-    visits = visit_occurrence(visit_days(detail_values(tuples)))
-    return visit_detail(details, visits), visits
-
-
 EVENT_COLUMNS = ["patid", "eventdate", "consid", "staffid"]
 
 

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cdmbridge.operators import closure
 from cdmbridge.operators import assign_ids, descendants, merge_intervals, most_frequent, small_table, transitive_closure
 
 D0 = dt.date(2020, 1, 1)
@@ -79,6 +80,20 @@ def test_assign_ids_previous_links_same_person(spark):
     assert got[(2, 5)] == (4, None) and got[(3, 1)] == (5, None)
 
 
+def test_previous_rows_across_partitions(spark):
+    """One person has most rows, so their rows span partitions; others, and NULL, have few."""
+    rng = random.Random(6)
+    rows = [(rng.choice([7] * 12 + [1, 8, None]), i) for i in range(3000)]
+    df = assign_ids(spark.createDataFrame(rows, "p long, d int").repartition(9), "p", ["d"], previous_col="prev")
+    assert "Window" not in df._jdf.queryExecution().toString()
+    got = sorted(df.collect(), key=lambda r: r.id)
+    before = {}
+    for r in got:
+        assert r.prev == before.get(r.p)
+        before[r.p] = r.id
+    assert assign_ids(df.select("p", "d").limit(0), "p", ["d"], previous_col="prev").columns == ["id", "p", "d", "prev"]
+
+
 def _brute_closure(edges):
     nodes = {n for e in edges for n in e}
     parents = {}
@@ -115,6 +130,27 @@ def test_closure_with_a_cycle_uses_simple_paths(spark):
     assert got == _brute_closure(set(edges))
 
 
+def _levels(df):
+    return {tuple(r) for r in transitive_closure(df).select("descendant", "ancestor", "min_levels", "max_levels").collect()}
+
+
+def test_closure_of_random_graphs(spark):
+    rng = random.Random(8)
+    for nodes, edges in ((7, 9), (12, 14)):
+        some = [(rng.randrange(nodes), rng.randrange(nodes)) for _ in range(edges)] + [(3, 4), (4, 3), (5, 5)]
+        assert _levels(spark.createDataFrame(some, "child int, parent int")) == _brute_closure(set(some))
+
+
+def test_paths_are_listed_only_within_cycles(spark, monkeypatch):
+    """A ladder of 8 steps, each with two ways, has 256 paths from end to end; beside it is a cycle of three."""
+    ladder = [e for i in range(0, 24, 3) for e in ((i, i + 1), (i, i + 2), (i + 1, i + 3), (i + 2, i + 3))]
+    cycle = [(100, 101), (101, 102), (102, 100), (0, 100)]
+    listed, paths = [], closure._simple_path_levels
+    monkeypatch.setattr(closure, "_simple_path_levels", lambda step: listed.append(step.count()) or paths(step))
+    assert _levels(spark.createDataFrame(ladder + cycle, "child int, parent int")) == _brute_closure(set(ladder + cycle))
+    assert listed == [3]
+
+
 def test_descendants_of_roots_only(spark):
     """With a cycle, a shared node, a root under another and one without edges."""
     edges = [(1, 2), (2, 3), (3, 1), (4, 3), (4, 9), (9, 10), (3, 8), (1, 2)]

@@ -24,7 +24,7 @@ def test_publish_twice_same_counts_and_chunks_agree(spark, small_dir):
     assert first == second and set(first) == set(publish.RELEASE_TABLES)
     chunked_out = tempfile.mkdtemp(prefix="chunked-")
     chunked = _counts(publish.publish_by_chunks(Conversion(Sources(spark, small_dir)), chunked_out, 3))
-    assert chunked == first
+    assert chunked == first and publish.is_complete(spark, chunked_out)
     ids = spark.read.parquet(*[f"{chunked_out}/chunk={c}/visit_occurrence" for c in range(3)])
     assert ids.select("visit_occurrence_id").distinct().count() == ids.count()
     single = spark.read.parquet(f"{out}/condition_occurrence").drop("condition_occurrence_id", "visit_occurrence_id")
@@ -46,3 +46,14 @@ def test_resume_replaces_a_partial_table(spark, small_dir):
     ledger = spark.read.parquet(f"{out}/_ledger")
     assert ledger.groupBy("run_id").count().count() == 1
     assert ledger.filter(F.col("table_name") == "location").count() == 1
+
+
+def test_fewer_chunks_than_before(spark, small_dir, monkeypatch):
+    """Only two tables are released here, as the chunks' folders are what matters."""
+    monkeypatch.setattr(publish, "RELEASE_TABLES", ["location", "person"])
+    out = tempfile.mkdtemp(prefix="fewer-")
+    conv = Conversion(Sources(spark, small_dir))
+    publish.publish_by_chunks(conv, out, 3)
+    counts = _counts(publish.publish_by_chunks(conv, out, 2))
+    people = spark.read.parquet(*[f"{out}/chunk={c}/person" for c in range(3)])
+    assert people.count() == people.select("person_id").distinct().count() == counts["person"] == conv.person.count()

@@ -76,3 +76,34 @@ def test_flagged_laboratory_results(spark):
     assert [(r.patid, r.concept_id, r.operator, number(r.value), r.unit, r.qualifier, number(r.range_low), number(r.range_high), r.flag) for r in rows] == [
         (1, 77, "=", 6.1, "mmol/L", "High", 3.0, 5.0, "high"), (2, None, "", 12.0, "week", "", None, None, None),
         (4, None, "", None, "", "High", 2.0, 8.0, None), (6, 77, "=", None, "mmol/L", "", 3.0, 5.0, None), (7, 77, "", 4.0, "mmol/L", "", 3.0, 5.0, "normal")]
+
+
+def test_adherence_matches_a_walk_through_the_days(spark):
+    rng = random.Random(11)
+    rows = [(rng.randint(0, 12), rng.choice([1, 2]), D(2019, 1, 1) + dt.timedelta(rng.randint(0, 500)), rng.randint(-2, 60)) for _ in range(150)]
+    left = {i: (rng.choice([None, D(2019, 1, 1) + dt.timedelta(rng.randint(0, 700))]), rng.choice([None, D(2019, 9, 1)])) for i in range(10)}
+    rolled = spark.createDataFrame([(p, c, s, s + dt.timedelta(n)) for p, c, s, n in rows] + [(1, 1, None, None)],
+                                   "person_id long, ingredient_concept_id int, drug_exposure_start_date date, drug_exposure_end_date date")
+    patient = spark.createDataFrame([(i, *ends) for i, ends in left.items()], "patid long, tod date, deathdate date")
+    want = set()
+    for key in {(p, c) for p, c, _, n in rows if n > 0}:
+        own = sorted((s, n) for p, c, s, n in rows if (p, c) == key and n > 0)
+        end = min([own[0][0] + dt.timedelta(364), *[d for d in left.get(key[0], ()) if d]])
+        covered, free = set(), own[0][0]
+        for start, n in own:
+            free = max(free, start)
+            covered |= {free + dt.timedelta(i) for i in range(n)}
+            free += dt.timedelta(n)
+        if end >= own[0][0]:
+            want.add((*key, own[0][0], (end - own[0][0]).days + 1, sum(d <= end for d in covered)))
+    got = studies.therapy_adherence(rolled, patient).collect()
+    assert {tuple(r)[:5] for r in got} == want and len(got) == len(want) > 10
+    assert all(r.adherence == r.days_covered / r.days_followed for r in got)
+
+
+def test_a_person_counts_once_for_a_concept_above(spark):
+    """Concept 1 stands above 2 and 3, and 4 has no place in the hierarchy."""
+    rows = spark.createDataFrame([(7, 2), (7, 2), (7, 3), (8, 3), (8, 1), (9, 4), (9, 0), (9, None)], "person_id long, concept_id int")
+    ancestors = spark.createDataFrame([(1, 2), (1, 3), (1, 1), (2, 2), (3, 3), (5, 5)], "ancestor_concept_id int, descendant_concept_id int")
+    assert {tuple(r) for r in studies.concept_counts(rows, ancestors).collect()} == {
+        (1, 1, 1, 5, 2), (2, 2, 1, 2, 1), (3, 2, 2, 2, 2), (4, 1, 1, 1, 1)}
