@@ -6,7 +6,8 @@ wherever it stands, so each word is aligned once and remembered.
 
 The corpus-wide counts (how many documents link a pair) lie in a dense vector.  A minimal perfect
 hash of the distinct pairs gives each pair its place there, tasks add up vectors of their own, and
-these are summed along a tree.  A second pass aligns the documents again and looks the counts up.
+these are summed along a tree.  Each document is aligned once and stored with its distinct pairs, for
+which a second pass looks the counts up.
 The pairs of one table are bounded: beyond ``TABLE_PAIRS`` there are several tables, split by the
 first tokenizer's id, and a pass for each.
 """
@@ -17,6 +18,8 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -130,8 +133,6 @@ class Aligner:
         self.sizes = np.zeros((0, 4), np.int64)
         self.valid = np.zeros(0, bool)
         self.links, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
-        self.table: PairCounts | None = None
-        self.scores = np.zeros((0, 2), np.int64)
 
     def words(self, text: str) -> list[str]:
         return _CUT.split(text) if self.by_word else [text]
@@ -140,16 +141,18 @@ class Aligner:
         """Align new words, each with a space before it."""
         ids = [[e.ids for e in self.first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)],
                self.second.encode(words, num_threads=1)]
+        expected = [b" " + w.encode() for w in words]
         valid = np.ones(len(words), bool)
-        for side, (all_ids, as_bytes) in enumerate(zip(ids, (self.first_bytes, self.second_bytes), strict=True)):
-            for i, (word, own) in enumerate(zip(words, all_ids, strict=True)):
-                if b"".join([as_bytes[x] for x in own]) != b" " + word.encode():
-                    valid[i] = False
+        for all_ids, as_bytes in zip(ids, (self.first_bytes, self.second_bytes), strict=True):
+            given = [b"".join(map(as_bytes.__getitem__, own)) for own in all_ids]
+            valid &= np.fromiter(map(eq, given, expected), bool, len(words))
         flat, owner, end = [], [], []
         for own, lengths in zip(ids, self.lengths, strict=True):
-            own = [x if ok else [] for x, ok in zip(own, valid, strict=True)]
-            flat.append(np.array([i for x in own for i in x], np.int64))
-            owner.append(np.repeat(np.arange(len(own)), [*map(len, own)]))
+            if not valid.all():
+                own = [x if ok else [] for x, ok in zip(own, valid, strict=True)]
+            held = [*map(len, own)]
+            flat.append(np.fromiter(chain.from_iterable(own), np.int64, sum(held)))
+            owner.append(np.repeat(np.arange(len(own)), held))
             end.append(np.cumsum(lengths[flat[-1]]))
         bounds = np.intersect1d(*end, assume_unique=True)
         group = [np.searchsorted(bounds, e) for e in end]
@@ -169,17 +172,6 @@ class Aligner:
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(per_word[3]))
         self.links = np.append(self.links, links)
 
-    def score(self, table: PairCounts) -> np.ndarray:
-        """For each word its links that ``table`` has as best of their first token, and its links' counts."""
-        if table is not self.table:
-            self.table, self.scores = table, np.zeros((0, 2), np.int64)
-        if (done := len(self.scores)) < len(self.valid):
-            count, best = table.look_up(self.links[self.ends[done]:])
-            owner = np.repeat(np.arange(len(self.valid) - done), np.diff(self.ends[done:]))
-            new = [np.bincount(owner, x, minlength=len(self.valid) - done).astype(np.int64) for x in (best, count)]
-            self.scores = np.concatenate([self.scores, np.stack(new, 1)])
-        return self.scores
-
     @staticmethod
     def _show(flat: list[np.ndarray], group: list[np.ndarray], owner: list[np.ndarray], words: int) -> list[str]:
         """Each word's groups as text, every one ended by a semicolon."""
@@ -212,10 +204,10 @@ def aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most about ``_CHARS`` bytes of text, or one row."""
+def _slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most about ``_CHARS`` bytes of a column, or one row."""
     for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + _CHARS, "right")))
@@ -223,24 +215,52 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = end
 
 
-def _linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
+def _aligned(docs: DataFrame, first: str, second: str, kind: str) -> DataFrame:
+    """Each document's sizes and checksum, with its distinct linked pairs (numbers of type ``kind``)
+    and how often each of them is linked there."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_of = aligner(first, second)
+        for batch in _slices(batches):
+            words, sizes = words_of.encode(batch["text"].to_pylist())
+            ends = np.cumsum(sizes)
+            total = lambda values: np.diff(np.append(0, np.cumsum(values[words]))[np.append(0, ends)])
+            links = words_of.sizes[words, 3]
+            at = np.arange(links.sum()) + np.repeat(words_of.ends[words] - (np.cumsum(links) - links), links)
+            owner = np.repeat(np.repeat(np.arange(len(sizes)), sizes), links)
+            seen, times = np.unique(owner * words_of.pairs + words_of.links[at], return_counts=True)
+            owner, pairs = np.divmod(seen, words_of.pairs)
+            cuts = np.searchsorted(owner, np.arange(len(sizes) + 1)).tolist()
+            packed = [[values[i:j].tobytes() for i, j in zip(cuts, cuts[1:])] for values in (pairs.astype(kind), times.astype("<u4"))]
+            shown, ends = [words_of.shown[w] for w in words.tolist()], ends.tolist()
+            texts = ["".join(shown[i:j])[:-1] for i, j in zip([0, *ends], ends)]
+            digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
+            zeros = pa.array(np.zeros(len(sizes), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *[pa.array(total(words_of.sizes[:, i])) for i in range(4)], zeros, zeros, pa.array(digests, pa.string()),
+                 *[pa.array(p, pa.binary()) for p in packed]],
+                [c.split(" ")[0] for c in ALIGNED.split(", ")])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(align, ALIGNED)
+
+
+def _joined(column: pa.Array, kind: str) -> np.ndarray:
+    """The numbers of all rows of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _linked_pairs(aligned: DataFrame, kind: str) -> DataFrame:
     """(pair, docs): how many of a task's documents link each pair."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of, held, size = aligner(first, second), [], 0
+        held, size = [], 0
 
         def summed() -> tuple[np.ndarray, np.ndarray]:
             pairs, at = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
             return pairs, np.bincount(at, np.concatenate([h[1] for h in held])).astype(np.int64)
 
-        for batch in _slices(batches):
-            words, sizes = words_of.encode(batch["text"].to_pylist())
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            owner, words = np.divmod(np.unique(owner * (len(words_of.valid) + 1) + words), len(words_of.valid) + 1)
-            links = words_of.ends[words + 1] - words_of.ends[words]
-            at = np.arange(links.sum()) + np.repeat(words_of.ends[words] - (np.cumsum(links) - links), links)
-            seen = np.unique(np.repeat(owner, links) * words_of.pairs + words_of.links[at]) % words_of.pairs
-            held.append(np.unique(seen, return_counts=True))
-            size += len(held[-1][0])
+        for batch in _slices(batches, "pairs"):
+            pairs, docs = np.unique(_joined(batch["pairs"], kind), return_counts=True)
+            held.append((pairs.astype(np.int64), docs))
+            size += len(pairs)
             if size > _HELD_PAIRS:
                 held = [summed()]
                 size = len(held[0][0])
@@ -250,7 +270,7 @@ def _linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_arrays([*map(pa.array, summed())], ["pair", "docs"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "pair bigint, docs bigint")
+    return aligned.select("pairs").mapInArrow(count, "pair bigint, docs bigint")
 
 
 def pair_counts(linked: DataFrame, second: int, tables: int, table: int) -> PairCounts:
@@ -274,6 +294,7 @@ def pair_counts(linked: DataFrame, second: int, tables: int, table: int) -> Pair
 
 RESULT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
           "groups_sha256 string")
+ALIGNED = f"{RESULT}, pairs binary, times binary"
 
 
 def align_documents(docs: DataFrame, first: str, second: str, table_pairs: int = TABLE_PAIRS) -> DataFrame:
@@ -285,33 +306,26 @@ def align_documents(docs: DataFrame, first: str, second: str, table_pairs: int =
     empty checksum.  Every row counts as a document of its own, also with a repeated or null id.
     """
     spark, pieces = docs.sparkSession, SentencePieceProcessor(model_file=second).get_piece_size()
-    linked = stored(_linked_pairs(docs, first, second), "linked-pairs")
+    kind = "<u4" if Tokenizer.from_file(first).get_vocab_size() * pieces <= 1 << 32 else "<i8"
+    rows = stored(_aligned(docs, first, second, kind), "aligned")
+    linked = stored(_linked_pairs(rows, kind), "linked-pairs")
     tables = -(-linked.select("pair").distinct().count() // table_pairs) or 1
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       F.lit(0).cast("bigint").alias("n_best"), F.lit(0).cast("bigint").alias("count_sum"))
 
-    def scored(table: int, last: bool):
+    def scored(table: int):
         sent = spark.sparkContext.broadcast(pair_counts(linked, pieces, tables, table))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words_of = aligner(first, second)
-            for batch in _slices(batches):
-                words, sizes = words_of.encode(batch["text"].to_pylist())
-                total = lambda values: np.diff(np.append(0, np.cumsum(values[words]))[np.append(0, np.cumsum(sizes))])
-                scores = words_of.score(sent.value)
-                best, count = (pa.array(total(scores[:, i]) + batch[c].to_numpy()) for i, c in enumerate(("n_best", "count_sum")))
-                if not last:
-                    yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], best, count], batch.schema.names)
-                    continue
-                shown, ends = [words_of.shown[w] for w in words.tolist()], np.cumsum(sizes).tolist()
-                texts = ["".join(shown[a:b])[:-1] for a, b in zip([0, *ends], ends)]
-                digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], *[pa.array(total(words_of.sizes[:, i])) for i in range(4)], best, count, pa.array(digests, pa.string())],
-                    [c.split(" ")[0] for c in RESULT.split(", ")])
+            for batch in _slices(batches, "pairs"):
+                times = _joined(batch["times"], "<u4").astype(np.int64)
+                ends = np.cumsum(pc.binary_length(batch["times"]).to_numpy() // 4)
+                count, best = sent.value.look_up(_joined(batch["pairs"], kind).astype(np.int64))
+                for name, values in (("n_best", best * times), ("count_sum", count * times)):
+                    own = np.diff(np.append(0, np.cumsum(values))[np.append(0, ends)])
+                    batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(own + batch[name].to_numpy()))
+                yield batch
 
         return score
 
     for table in range(tables - 1):
-        rows = stored(rows.mapInArrow(scored(table, False), rows.schema), "aligned")
-    return rows.mapInArrow(scored(tables - 1, True), RESULT)
+        rows = stored(rows.mapInArrow(scored(table), ALIGNED), "aligned")
+    return rows.mapInArrow(scored(tables - 1), ALIGNED).drop("pairs", "times")

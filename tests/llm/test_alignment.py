@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -74,6 +75,19 @@ def test_odd_texts_and_tables(spark):
     assert found(spark, []) == []
 
 
+def test_each_text_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), counted(F.concat(F.lit("some text "), "id")).alias("text"))
+    assert len(alignment.align_documents(docs, *FILES, table_pairs=20).collect()) == 60
+    assert read.value == 60
+
+
 def test_hash_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(0).integers(0, 2**40, 100_000))
     places = alignment.PairHash(keys)
