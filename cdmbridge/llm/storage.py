@@ -1,22 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from cdmbridge.operators.storage import new_folder, stored
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet and read back: made once, and safe from lost executors."""
-    folder = new_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["new_folder", "stored"]
