@@ -26,12 +26,12 @@ from cdmbridge.llm.words import word_tokenizer
 
 GROUP = 50_000  # pieces packed together
 ROUNDS = 10  # at most; every round opens only sequences with room
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
 def cut(docs: DataFrame, tokenizer: str, end: int, capacity: int) -> DataFrame:
-    """The documents (doc_id, text) as pieces of at most ``capacity`` tokens, with the checksum
-    of each piece's ids; every document ends with the id ``end``.  A null text is an empty one."""
+    """The documents (doc_id, text) as pieces of at most ``capacity`` tokens, with each piece's
+    ids and their checksum; every document ends with the id ``end``.  A null text is an empty one."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
         for batch in batches:
@@ -47,7 +47,8 @@ def cut(docs: DataFrame, tokenizer: str, end: int, capacity: int) -> DataFrame:
                     some["doc_id"].take(pa.array(np.repeat(np.arange(len(sizes)), counts))), pa.array(number, pa.int32()),
                     pa.array(start), pa.array(length),
                     pa.array([zlib.crc32(data[4 * a:4 * (a + n)]) for a, n in zip(first, length, strict=True)], pa.int64()),
-                ], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))),
+                ], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(pieces, PIECES)
 
@@ -127,5 +128,10 @@ def pack(pieces: DataFrame, capacity: int, group: int = GROUP) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) -> DataFrame:
-    """Where every piece of every document (doc_id, text) goes: a row per piece."""
-    return pack(cut(docs, tokenizer, end, capacity), capacity)
+    """The packed sequences: a row for every piece of every document (doc_id, text), with its
+    sequence, its offset there and its token ids.
+
+    Only lengths take part in the packing; the ids wait in a table and are joined to their places.
+    """
+    pieces = stored(cut(docs, tokenizer, end, capacity).withColumn("_piece", F.monotonically_increasing_id()), "pieces-with-ids")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

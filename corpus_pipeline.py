@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns those to go on with,
-with their columns unchanged; the last returns where every piece of them is packed.  Between
+with their columns unchanged; the last returns the token ids of every piece of them, and where
+it is packed.  Between
 stages the documents are written out and read back.
 """
 

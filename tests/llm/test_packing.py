@@ -73,5 +73,6 @@ def test_documents(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
         cuts = [ids[k:k + 512] for k in range(0, len(ids), 512)]
+        assert [r.ids for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i] == cuts
         assert own == [(k, 512 * k, len(c), zlib.crc32(np.array(c, "<u4").tobytes())) for k, c in enumerate(cuts)]
     assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
