@@ -127,11 +127,14 @@ def pack(pieces: DataFrame, capacity: int, group: int = GROUP) -> DataFrame:
     return out
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
     """The packed sequences: a row for every piece of every document (doc_id, text), with its
     sequence, its offset there and its token ids.
 
     Only lengths take part in the packing; the ids wait in a table and are joined to their places.
+    Without ``with_ids`` they are left out, for use where places and checksums are enough.
     """
+    if not with_ids:
+        return pack(cut(docs, tokenizer, end, capacity).drop("ids"), capacity)
     pieces = stored(cut(docs, tokenizer, end, capacity).withColumn("_piece", F.monotonically_increasing_id()), "pieces-with-ids")
     return pack(pieces.drop("ids"), capacity).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
