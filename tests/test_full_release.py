@@ -139,6 +139,23 @@ def test_withdrawal(spark, small_dir):
     assert not any(r.rows_removed for r in withdrawal.withdraw_persons(spark, out, leaving).collect())
 
 
+def test_a_withdrawal_holds_one_table_twice_at_most(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(publish, "RELEASE_TABLES", ["location", "person", "death", "observation_period"])
+    out = tempfile.mkdtemp(prefix="withdrawal-room-")
+    run = publish.Release(Conversion(Sources(spark, small_dir)), out, resume=False, tables=publish.RELEASE_TABLES)
+    run.run()
+    spark.createDataFrame([], publish.stem_schema(spark)).write.parquet(f"{out}/{publish.STEM_FOLDER}")
+    replace, staged = withdrawal._replace, []
+
+    def watched(spark, out, run, folder, table):
+        staged.append(sorted(name for name in os.listdir(f"{out}/{folder}") if not name.startswith(".")))
+        replace(spark, out, run, folder, table)
+
+    monkeypatch.setattr(withdrawal, "_replace", watched)
+    withdrawal.withdraw_persons(spark, out, spark.read.parquet(f"{out}/person").select("person_id")).collect()
+    assert staged == [["person"], ["death"], ["observation_period"]]
+
+
 def test_a_stopped_withdrawal_is_finished(spark, small_dir):
     """The table was staged, and half of it replaced, when the run stopped."""
     out = tempfile.mkdtemp(prefix="withdrawal-stopped-")
