@@ -3,6 +3,7 @@ stopped run is finished without duplicating rows."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -57,3 +58,13 @@ def test_fewer_chunks_than_before(spark, small_dir, monkeypatch):
     counts = _counts(publish.publish_by_chunks(conv, out, 2))
     people = spark.read.parquet(*[f"{out}/chunk={c}/person" for c in range(3)])
     assert people.count() == people.select("person_id").distinct().count() == counts["person"] == conv.person.count()
+
+
+def test_a_release_keeps_nothing_it_was_built_from(spark, small_dir):
+    """Numbered rows are stored under the checkpoint folder while their table is written."""
+    kept = publish.release_folder(spark, small_dir, "kept").split("/releases/")[0].removeprefix("file:")
+    before = set(os.listdir(kept))
+    conv = Conversion(Sources(spark, small_dir))
+    publish.Release(conv, tempfile.mkdtemp(prefix="lean-"), resume=False, tables=["visit_detail", "visit_occurrence", "specimen"]).run()
+    left = [name for name in set(os.listdir(kept)) - before if name.startswith(("ordered-rows", "visit-details"))]
+    assert left == [] and conv.visit_occurrence.count() > 0
