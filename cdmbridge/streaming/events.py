@@ -77,11 +77,11 @@ def stream_stem_clinical_rows(clinical: DataFrame, read_map: DataFrame, out: str
 
 def read_stem_clinical(spark: SparkSession, rows_out: str, visits: DataFrame, type_concept_id: int) -> DataFrame:
     """Stem rows of the streamed clinical events whose day has a visit, with the
-    visit's id."""
+    visit's id.  They are distinct, as the streamed rows are and a day has one visit."""
     schema = ("patid bigint, eventdate date, staffid bigint, source_value string, source_concept_id int, "
               "concept_id int, domain_id string, batch int")
     rows = spark.read.schema(schema).parquet(rows_out).drop("batch")
-    return stem_plan.stem_coded_events(rows, visits, type_concept_id).distinct()
+    return stem_plan.stem_coded_events(rows, visits, type_concept_id)
 
 
 
