@@ -12,11 +12,18 @@ from cdmbridge.plans.publish import write_table
 from cdmbridge.sources import Sources
 
 FEEDS = ("clinical", "therapy", "referral", "immunisation", "test")
+DAY = ("patid", "eventdate")
 CONVERTED = "converted"
 #: In the order in which they are tested; the first that holds counts.
 OUTCOMES = ("undated", "no_visit", "unknown_code", "undecoded", CONVERTED)
 
 
+def _packed(feed: DataFrame, name: str) -> DataFrame:
+    """A feed's rows as their day and one column with the rest, so that a row doesn't carry the
+    columns of other feeds through the join to the visit days."""
+    return feed.select(*DAY, F.struct(*[c for c in feed.columns if c not in DAY]).alias(name))
+
+
 def outcomes(src: Sources, test_types: DataFrame) -> DataFrame:
     """Every row of the feeds with its ``feed`` and ``outcome``; columns that a feed lacks are NULL.
 
@@ -32,11 +39,14 @@ def outcomes(src: Sources, test_types: DataFrame) -> DataFrame:
         src.therapy.join(product, "prodcode", "left").withColumn("feed", F.lit("therapy")),
         others.filter(F.col("feed").isin("referral", "immunisation")), tests,
     ]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+    layout = {c: None for df in feeds for c in df.columns}
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [_packed(df, f"_feed{i}") for i, df in enumerate(feeds)])
     dated = [df.select("patid", "eventdate", "consid") for df in (src.clinical, src.therapy, src.other_event)]
     days = reduce(lambda a, b: a.unionByName(b), dated).filter(F.col("eventdate").isNotNull())
     days = days.join(src.consultation.select("consid").distinct(), "consid", "left_semi").select("patid", "eventdate").distinct()
     rows = rows.join(days.withColumn("_visit", F.lit(True)), ["patid", "eventdate"], "left")
+    held = {c: [F.col(f"_feed{i}")[c] for i, df in enumerate(feeds) if c in df.columns] for c in layout if c not in DAY}
+    rows = rows.select(*DAY, *[F.coalesce(*values).alias(c) for c, values in held.items()], "_visit")
     outcome = (F.when(F.col("eventdate").isNull(), "undated").when(F.col("_visit").isNull(), "no_visit")
                .when(F.col("_known").isNull(), "unknown_code")
                .when((F.col("feed") == "test") & ~F.coalesce("_decodable", F.lit(False)), "undecoded").otherwise(CONVERTED))
