@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cdmbridge.operators import ids
-from cdmbridge.plans import stem
+from cdmbridge.plans import slots, stem
 
 D = [dt.date(2020, 1, d) for d in range(1, 10)]
 
@@ -46,3 +46,14 @@ def test_distinct_rows_are_compared_without_empty_results(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     keys = next(line for line in plan.splitlines() if "Aggregate [" in line)
     assert "_result#" in keys and "unit_source_value#" not in keys.split("], [")[0]
+
+
+def test_values_dealt_by_day_are_moved_once(spark):
+    kinds = {"patid": ("int", 1), "enttype": ("int", 1), "eventdate": ("date", D[0])}
+    given = {c: kinds.get(c, ("string", "x")) for c in (*slots.VALUE_LAYOUT, "_entered")}
+    row = spark.createDataFrame([tuple(v for _, v in given.values())] * 4, ", ".join(f"{c} {kind}" for c, (kind, _) in given.items()))
+    values = slots.additional_values(row, by_day=True)
+    assert values.count() == 1
+    visits = spark.createDataFrame([(1, D[0])], "patid int, eventdate date").hint("merge")
+    plan = values.join(visits, ["patid", "eventdate"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the values and the visits
