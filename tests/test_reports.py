@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from cdmbridge import jobs
+from cdmbridge.plans import stem, visits
 from cdmbridge.plans.conversion import Conversion
 from cdmbridge.sources import Sources
 
@@ -43,6 +44,13 @@ def test_value_quantiles_within_rank_tolerance(spark, small_dir):
             assert ranks and min(abs(rk - target) for rk in ranks) <= slack
 
 
+def test_value_quantiles_number_no_rows(spark, small_dir, monkeypatch):
+    """Numbering sorts and stores every event, which quantiles don't need."""
+    monkeypatch.setattr(stem, "assign_ids", None)
+    monkeypatch.setattr(visits, "assign_ids", None)
+    assert jobs.approx_value_quantiles(spark, small_dir).count() > 0
+
+
 def test_source_checks_report_every_check(spark, odd_dir):
     rows = jobs.source_checks(spark, odd_dir).collect()
     assert len(rows) == 17 and all(r.failing_rows >= 0 for r in rows)
