@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cdmbridge import jobs
 from cdmbridge.plans import eras, incremental, visits
+from cdmbridge.plans.conversion import Conversion, entered_stem
 from cdmbridge.sources import Sources
 
 
@@ -95,3 +96,14 @@ def test_eras_merged_bit_by_bit_equal_a_rebuild(spark):
             incremental.compact_condition_eras(spark, out)
     want = eras.condition_spans(eras.condition_intervals(occurrences)).select(*incremental.ERA_COLUMNS)
     assert sorted(incremental.read_condition_eras(spark, out).collect()) == sorted(want.collect())
+
+
+def test_eras_need_neither_numbered_visits_nor_distinct_events(spark, small_dir, monkeypatch):
+    """Only the days with a visit count, and an occurrence that was entered twice changes no era."""
+    monkeypatch.setattr(visits, "assign_ids", None)
+    conv = Conversion(Sources(spark, small_dir))
+    events = entered_stem(conv)
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate [" in line and "source_value" in line for line in plan.splitlines())
+    days = conv.visit_days.select("person_id", F.col("visit_start_date").alias("start_date"))
+    assert not events.isEmpty() and events.join(days, ["person_id", "start_date"], "left_anti").isEmpty()
