@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cdmbridge.operators import ids
+from cdmbridge.operators import ids, storage
 from cdmbridge.plans import slots, stem
 
 D = [dt.date(2020, 1, d) for d in range(1, 10)]
@@ -39,6 +39,17 @@ def test_numbered_once_and_sorted_once(spark, monkeypatch):
     assert plans[0].count("+- Sort [") == 1 and "HashAggregate" not in plans[0].split("Exchange rangepartitioning")[0]
 
 
+def test_rows_of_one_domain_keep_their_ids_and_are_stored_alone(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ids, "stored", lambda df, purpose: kept.append(stored(df, purpose)) or kept[-1])
+    stored = storage.stored
+    events = _events(spark, [(1, D[0], 5, None, None), (1, D[1], 6, None, None), (2, D[0], 7, "g", None), (2, D[0], 7, "g", None)])
+    rows = events.withColumn("domain_id", F.when(F.col("concept_id") != 6, "Drug"))  # one without a domain
+    whole = stem.stem([rows], _visits(spark)).filter("domain_id = 'Drug'").collect()
+    assert sorted(stem.stem([rows], _visits(spark), ("Drug",)).collect()) == sorted(whole) and {r.id for r in whole} == {1, 3}
+    assert kept[-1].count() == 3 and kept[-1].filter("_values is not null").count() == 2
+
+
 def test_distinct_rows_are_compared_without_empty_results(spark):
     rows = [(1, D[0], 5, None, None), (1, D[0], 5, None, None), (1, D[0], 5, "g", D[2]), (2, D[8], 5, None, None)]
     found = stem.distinct_rows([_events(spark, rows)], _visits(spark))
