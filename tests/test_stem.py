@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,17 @@ def test_rows_of_one_domain_keep_their_ids_and_are_stored_alone(spark, monkeypat
     assert kept[-1].count() == 3 and kept[-1].filter("_values is not null").count() == 2
 
 
+def test_more_visits_are_sorted_by_more_tasks(spark, monkeypatch):
+    """However many visits there are, a task sorts the events of about the same number of them."""
+    monkeypatch.setattr(stem, "VISITS_PER_TASK", 10)
+    visits = spark.range(400).selectExpr("id + 1 AS visit_occurrence_id", "id AS person_id", "DATE'2020-01-01' AS visit_start_date")
+    events = _events(spark, [(p, D[0], c, None, None) for p in range(400) for c in (5, 6)])
+    got = stem.stem([events], visits).withColumn("file", F.input_file_name()).collect()
+    assert sorted((r.id, r.person_id, r.visit_occurrence_id) for r in got) == [(i + 1, i // 2, i // 2 + 1) for i in range(800)]
+    sizes = Counter(r.file for r in got)
+    assert len(sizes) > 20 and max(sizes.values()) < 80
+
+
 def test_distinct_rows_are_compared_without_empty_results(spark):
     rows = [(1, D[0], 5, None, None), (1, D[0], 5, None, None), (1, D[0], 5, "g", D[2]), (2, D[8], 5, None, None)]
     found = stem.distinct_rows([_events(spark, rows)], _visits(spark))
