@@ -128,12 +128,15 @@ def concept_counts(rows: DataFrame, ancestors: DataFrame) -> DataFrame:
     several descendants of a concept counts once.
     """
     used = rows.filter(F.col("concept_id") != 0).groupBy("concept_id", "person_id").agg(F.count(F.lit(1)).alias("total"))
-    above = ancestors.select(F.col("descendant_concept_id").alias("concept_id"), "ancestor_concept_id").distinct().filter(
-        "concept_id != ancestor_concept_id")
-    inherited = used.join(above, "concept_id").select(
-        F.col("ancestor_concept_id").alias("concept_id"), "person_id", "total", F.lit(0).cast("bigint").alias("own"))
-    people = used.withColumn("own", F.col("total")).unionByName(inherited).groupBy("concept_id", "person_id").agg(
-        F.sum("own").alias("own"), F.sum("total").alias("total"))
+    above = ancestors.filter("descendant_concept_id != ancestor_concept_id").groupBy(
+        F.col("descendant_concept_id").alias("concept_id")).agg(F.collect_set("ancestor_concept_id").alias("above"))
+    # The records are read once: each count goes to its own concept and to those above it.
+    counted = F.explode(F.concat(F.array("concept_id"), F.coalesce("above", F.array().cast("array<int>"))))
+    shared = used.join(above, "concept_id", "left").select(
+        F.col("concept_id").alias("_own"), "person_id", "total", counted.alias("concept_id"))
+    people = shared.groupBy("concept_id", "person_id").agg(
+        F.sum(F.when(F.col("concept_id") == F.col("_own"), F.col("total")).otherwise(0)).alias("own"),
+        F.sum("total").alias("total"))
     return people.groupBy("concept_id").agg(
         F.sum("own").alias("record_count"), F.count(F.when(F.col("own") > 0, F.col("person_id"))).alias("person_count"),
         F.sum("total").alias("total_record_count"), F.count("person_id").alias("total_person_count"))

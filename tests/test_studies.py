@@ -107,3 +107,10 @@ def test_a_person_counts_once_for_a_concept_above(spark):
     ancestors = spark.createDataFrame([(1, 2), (1, 3), (1, 1), (2, 2), (3, 3), (5, 5)], "ancestor_concept_id int, descendant_concept_id int")
     assert {tuple(r) for r in studies.concept_counts(rows, ancestors).collect()} == {
         (1, 1, 1, 5, 2), (2, 2, 1, 2, 1), (3, 2, 2, 2, 2), (4, 1, 1, 1, 1)}
+
+
+def test_records_are_read_once_for_all_concepts(spark):
+    rows = spark.range(9).selectExpr("id AS person_id", "CAST(id % 3 AS int) AS concept_id")
+    ancestors = spark.createDataFrame([(1, 2), (1, 1)], "ancestor_concept_id int, descendant_concept_id int")
+    plan = studies.concept_counts(rows, ancestors)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1
